@@ -166,4 +166,45 @@ def state_totals(spark: SparkSession, checkpoint_dir: str, key: str) -> DataFram
     """Totals read straight from the aggregation state of the last committed
     batch (Spark's state-store reader)."""
     state = spark.read.format("statestore").load(checkpoint_dir)
-    return state.select(F.col(f"key.{key}").alias(key), F.col("value.sum").alias("total"))
+    # The reader names the state's key and value fields after the source
+    # columns and the aggregate, not their aliases; each holds one field.
+    key_field = state.schema["key"].dataType.fieldNames()[0]
+    value_field = state.schema["value"].dataType.fieldNames()[0]
+    return state.select(
+        F.col("key").getField(key_field).alias(key),
+        F.col("value").getField(value_field).alias("total"),
+    )
+
+
+def kafka_records(deliveries: DataFrame) -> DataFrame:
+    """Routed records in the shape of the Kafka sink: topic, key, value.
+
+    The topic column picks each record's destination, so one query serves
+    every destination topic; the key is the record key as received.
+    """
+    return deliveries.select("topic", "key", "value")
+
+
+def start_kafka_routing(
+    stream: DataFrame,
+    spec: FeedSpec,
+    topics: dict[str, str],
+    bootstrap_servers: str,
+    checkpoint_dir: str,
+    trigger: Trigger = Trigger(),
+) -> StreamingQuery:
+    """Deliver routed records of a feed stream to live broker topics.
+
+    The Kafka sink is at-least-once: after a failure, a micro-batch may be
+    delivered again, so consumers should tolerate repeats (as they already
+    must for replays in the landed feeds).
+    """
+    frame = stages.classify(stream, spec, topics)
+    writer = (
+        kafka_records(stages.deliveries(frame, spec))
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+    )
+    return trigger.apply(writer).start()

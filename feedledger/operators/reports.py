@@ -114,18 +114,33 @@ def conversion_summary(classified: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def payee_only(merged_rows: DataFrame, balances: DataFrame) -> DataFrame:
+def payee_only(merged_rows: DataFrame) -> DataFrame:
     """Receiving accounts with no kept balance, and how often they receive.
 
-    Both sides are one row per account after partial aggregation, so the
-    anti-join shuffles account counts, not payments.
+    Each payment names its payer and its payee; both are emitted as rows of
+    one (account, role) column pair and grouped once by account, so a
+    single partially aggregated shuffle finds the accounts that receive but
+    have no balance (never a payer with a non-null amount), with no join.
     """
-    received = (
-        merged_rows.where(F.col("toAccount").isNotNull())
-        .groupBy(F.col("toAccount").alias("account"))
-        .agg(F.count(F.lit(1)).alias("payments"))
+    sent = F.col("fromAccount").isNotNull() & F.col("amount").isNotNull()
+    roles = F.array(
+        F.struct(F.col("toAccount").alias("account"), F.lit(True).alias("received")),
+        F.struct(
+            F.when(sent, F.col("fromAccount")).alias("account"), F.lit(False).alias("received")
+        ),
+    )
+    per_account = (
+        merged_rows.select(F.inline(roles))
+        .where(F.col("account").isNotNull())
+        .groupBy("account")
+        .agg(
+            F.count_if(F.col("received")).alias("payments"),
+            F.bool_or(~F.col("received")).alias("_has_balance"),
+        )
+    )
+    return per_account.where((F.col("payments") > 0) & ~F.col("_has_balance")).select(
+        "account", "payments"
     )
-    return received.join(balances.select("account"), "account", "left_anti")
 
 
 def top_by_total(totals: DataFrame, key_name: str, k: int = 100) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedledger.operators import reports, stages, totals
+from feedledger.operators import reports, stages
 from feedledger.plans import feeds
 from feedledger.sources.settings import DEFAULT_PROFILE
 from feedledger.specs import PAYMENTS
@@ -135,9 +135,7 @@ def usd_conversion_summary(spark: SparkSession, root: str) -> DataFrame:
 def payee_only_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts that receive accepted payments but never send one."""
     frame = feeds.classified(spark, root, PAYMENTS)
-    rows = stages.merged(frame, PAYMENTS)
-    balances = totals.key_totals(rows, "fromAccount", "amount", "account")
-    return reports.payee_only(rows, balances)
+    return reports.payee_only(stages.merged(frame, PAYMENTS))
 
 
 def top_senders(spark: SparkSession, root: str, k: int = 100) -> DataFrame:

@@ -21,6 +21,77 @@ from feedledger.sources.tables import read_feed, read_table
 from feedledger.specs import PAYMENTS, SALES
 
 
+# Reference SQL (DuckDB dialect, one view per table) for the queries below
+# that do not depend on payload decoding; tests compare each query with it.
+
+RESTORED_TOTALS_SQL = """
+SELECT store, key, total
+FROM (
+  SELECT store, key, total,
+         row_number() OVER (PARTITION BY store, key ORDER BY feed_offset DESC) AS rn
+  FROM store_changelog
+) AS latest
+WHERE rn = 1 AND total IS NOT NULL
+"""
+
+COMPACTED_CHANGELOG_SQL = """
+SELECT seq, store, feed_partition, feed_offset, record_ts, key, total
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY store, key ORDER BY feed_offset DESC) AS rn
+  FROM store_changelog
+) AS latest
+WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH ends AS (
+  SELECT topic, feed_partition, max(feed_offset) + 1 AS end_offset
+  FROM payment_feed GROUP BY topic, feed_partition
+  UNION ALL
+  SELECT topic, feed_partition, max(feed_offset) + 1 AS end_offset
+  FROM sales_feed GROUP BY topic, feed_partition
+),
+groups AS (SELECT DISTINCT group_id FROM offset_commits),
+latest AS (
+  SELECT group_id, topic, feed_partition, committed_offset
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY group_id, topic, feed_partition
+      ORDER BY committed_at DESC, commit_id DESC) AS rn
+    FROM offset_commits
+  ) AS ranked
+  WHERE rn = 1
+)
+SELECT g.group_id, e.topic, e.feed_partition, e.end_offset, l.committed_offset,
+       e.end_offset - coalesce(l.committed_offset, 0) AS lag
+FROM groups AS g
+CROSS JOIN ends AS e
+LEFT JOIN latest AS l
+  ON l.group_id = g.group_id AND l.topic = e.topic AND l.feed_partition = e.feed_partition
+"""
+
+SETTINGS_BINDING_SQL = """
+WITH required(name) AS (
+  VALUES ('id'), ('paymentInboundTopic'), ('railsFooOutboundTopic'),
+         ('railsBarOutboundTopic'), ('salesInboundTopic'),
+         ('dbStoreOutboundTopic'), ('esStoreOutboundTopic')
+),
+latest AS (
+  SELECT name, value
+  FROM (
+    SELECT name, value,
+           row_number() OVER (PARTITION BY name ORDER BY setting_id DESC) AS rn
+    FROM stream_settings
+    WHERE profile = 'default'
+  ) AS ranked
+  WHERE rn = 1
+)
+SELECT r.name, l.value, l.value IS NOT NULL AS present
+FROM required AS r
+LEFT JOIN latest AS l ON l.name = r.name
+"""
+
+
 def _both(spark: SparkSession, root: str, build) -> DataFrame:
     parts = [build(feeds.classified(spark, root, spec), spec) for spec in (PAYMENTS, SALES)]
     return reduce(DataFrame.unionByName, parts)

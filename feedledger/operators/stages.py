@@ -25,7 +25,9 @@ from feedledger.specs import ACCEPTED, INVALID, FeedSpec
 
 
 # Columns of a landed feed carried through classification as they are.
-_LANDED = ("seq", "feed_topic", "feed_partition", "feed_offset", "record_ts", "raw_key", "raw_value")
+_LANDED = (
+    "seq", "feed_topic", "feed_partition", "feed_offset", "record_ts", "raw_key", "raw_value", "key",
+)
 
 
 def classify(feed: DataFrame, spec: FeedSpec, topics: Mapping[str, str] | None = None) -> DataFrame:

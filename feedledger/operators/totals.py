@@ -61,13 +61,16 @@ def running_sums(
     rows still each add their amount.
     """
     chunked = rows.withColumn("_chunk", chunk)
-    inside = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(
+    upto = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = chunked.select(
-        "*", *[F.sum(a).over(inside).alias(f"_local_{a}") for a in amounts]
+    local = chunked.select("*", *[F.sum(a).over(upto).alias(f"_local_{a}") for a in amounts])
+    # Chunk totals are aggregated partially on the map side from a second
+    # read of the input: one small row per (key, chunk) and task is shuffled,
+    # which costs less than sorting every row a second time.
+    per_chunk = chunked.groupBy(key, "_chunk").agg(
+        *[F.sum(a).alias(f"_chunk_{a}") for a in amounts]
     )
-    per_chunk = chunked.groupBy(key, "_chunk").agg(*[F.sum(a).alias(f"_chunk_{a}") for a in amounts])
     earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
         key,

@@ -8,6 +8,7 @@ a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,10 +43,18 @@ def build_session(master: str | None = None, app_name: str = "feedledger", **con
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
+    """The shared checkpoint folder named by the session.
+
+    In local mode every executor runs in the driver's process, so when no
+    folder is named a new temporary folder of this machine is used; on a
+    cluster the folder must be named.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedledger-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise MissingWorkFolderError(
             "set spark.checkpoint.dir to a folder every executor can reach"

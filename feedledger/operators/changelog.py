@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedledger.operators.totals import running_sums
+
 CHANGELOG_COLUMNS = ("seq", "store", "feed_partition", "feed_offset", "record_ts", "key", "total")
+# Buckets of keys numbered separately when offsets are assigned to new rows.
+OFFSET_BUCKETS = 1024
 
 
 def compact_changelog(changelog: DataFrame) -> DataFrame:
@@ -102,3 +106,55 @@ def consumer_lag(commits: DataFrame, end_offsets: DataFrame) -> DataFrame:
         "committed_offset",
         (F.col("end_offset") - F.coalesce("committed_offset", F.lit(0))).alias("lag"),
     )
+
+
+def changelog_appends(
+    changelog: DataFrame, store: str, changed: DataFrame, key_name: str
+) -> DataFrame:
+    """Change-log rows recording new totals of one store.
+
+    ``changed`` holds ``key_name`` and ``total`` for every key whose total
+    changed.  A key keeps the change-log partition of its earlier rows; a
+    new key goes to the partition chosen by hashing it over the store's
+    partitions.  Offsets continue each partition's log; rows are stamped
+    with the time of the run and get unique sequence numbers above the
+    log's greatest.
+    """
+    rows = changelog.where(F.col("store") == F.lit(store))
+    key_parts = rows.groupBy("key").agg(F.max("feed_partition").alias("_part"))
+    part_ends = rows.groupBy("feed_partition").agg(F.max("feed_offset").alias("_last"))
+    max_seq = rows.agg(F.max("seq")).scalar()
+    parts = rows.agg(F.max("feed_partition") + 1).scalar()
+    keyed = changed.select(F.col(key_name).alias("key"), "total").join(key_parts, "key", "left")
+    placed = keyed.select(
+        "key",
+        "total",
+        F.coalesce(
+            F.col("_part"), F.pmod(F.xxhash64("key"), F.coalesce(parts, F.lit(1))).cast("int")
+        ).alias("feed_partition"),
+        F.pmod(F.xxhash64("key", F.lit(1)), F.lit(OFFSET_BUCKETS)).alias("_bucket"),
+        F.lit(1).cast("bigint").alias("_one"),
+    )
+    # Consecutive offsets per partition, numbered in (bucket, key) order by a
+    # chunked running count, so no task holds a whole partition's keys.
+    numbered = running_sums(placed, "feed_partition", ["_bucket", "key"], ["_one"], F.col("_bucket"))
+    return numbered.join(part_ends, "feed_partition", "left").select(
+        (F.coalesce(max_seq, F.lit(-1)) + 1 + F.monotonically_increasing_id()).alias("seq"),
+        F.lit(store).alias("store"),
+        "feed_partition",
+        (F.coalesce(F.col("_last"), F.lit(-1)) + F.col("running__one")).alias("feed_offset"),
+        F.current_timestamp().alias("record_ts"),
+        "key",
+        "total",
+    )
+
+
+def next_commits(processed: DataFrame, group: str) -> DataFrame:
+    """Commits to record after processing: for every partition with
+    processed records, the offset after the last one.  Partitions with
+    nothing new keep their earlier commit."""
+    return processed.groupBy("topic", "feed_partition").agg(
+        F.lit(group).alias("group_id"),
+        (F.max("feed_offset") + 1).alias("committed_offset"),
+        F.current_timestamp().alias("committed_at"),
+    ).select("group_id", "topic", "feed_partition", "committed_offset", "committed_at")

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.codec import encode_payload
 from feedledger.operators import audit, reports, sketches, stages, totals
-from feedledger.operators.changelog import records_from, restore_totals, resumed_totals, start_offsets
+from feedledger.operators.changelog import (
+    changelog_appends,
+    next_commits,
+    records_from,
+    restore_totals,
+    resumed_totals,
+    start_offsets,
+)
 from feedledger.operators.decode import decode_feed
 from feedledger.session import work_folder
 from feedledger.sources.settings import DEFAULT_PROFILE, bind_settings
@@ -175,17 +182,69 @@ def _new_records(spark: SparkSession, root: str, spec: FeedSpec, group: str) ->
     return records_from(read_feed(spark, root, spec), starts)
 
 
+def run_resume_totals(
+    spark: SparkSession, root: str, spec: FeedSpec, out_dir: str, group: str = DEFAULT_GROUP
+) -> str:
+    """Restart the kept totals after a stop; returns the kept totals folder.
+
+    Restores the totals from the change log (honouring deletion markers),
+    adds the records at or after the group's committed offsets, writes the
+    upserted totals as the new kept totals table, and appends a change-log
+    row for every key whose total the new records changed.
+    """
+    changelog = read_table(spark, root, "store_changelog")
+    restored = restore_totals(changelog).where(F.col("store") == F.lit(spec.store))
+    new_rows = stages.merged(stages.classify(_new_records(spark, root, spec, group), spec), spec)
+    name = key_name(spec)
+    new_totals = totals.key_totals(new_rows, spec.total_field, spec.amount_field, name)
+    kept_dir = f"{out_dir}/{spec.store}"
+    resumed_totals(restored, new_totals, name).write.parquet(kept_dir)
+    kept = spark.read.parquet(kept_dir)
+    changed = kept.join(new_totals.select(name), name, "left_semi")
+    changelog_appends(changelog, spec.store, changed, name).write.mode("append").parquet(
+        f"{out_dir}/changelog"
+    )
+    return kept_dir
+
+
 def resumed_key_totals(
     spark: SparkSession, root: str, spec: FeedSpec, group: str = DEFAULT_GROUP
 ) -> DataFrame:
     """Totals restored from the change log plus records at or after the
-    group's committed offsets."""
-    restored = restore_totals(read_table(spark, root, "store_changelog")).where(
-        F.col("store") == F.lit(spec.store)
+    group's committed offsets, as written by the restart job."""
+    kept_dir = run_resume_totals(spark, root, spec, work_folder(spark, f"{spec.name}-resume"), group)
+    return spark.read.parquet(kept_dir)
+
+
+def run_resume_routing(
+    spark: SparkSession,
+    root: str,
+    spec: FeedSpec,
+    out_dir: str,
+    group: str = DEFAULT_GROUP,
+    profile: str = DEFAULT_PROFILE,
+) -> str:
+    """Restart routing after a stop; returns the routed folder.
+
+    Routes only the records at or after the group's committed offsets,
+    appends them to the per-topic folders, and only once they are written
+    records the group's new committed offsets.
+    """
+    topics = topics_for(spark, root, profile)
+    commits = read_table(spark, root, "offset_commits")
+    starts = start_offsets(commits, group)
+    new = records_from(read_feed(spark, root, spec), starts)
+    routed_dir = f"{out_dir}/routed"
+    stages.deliveries(stages.classify(new, spec, topics), spec).write.mode("append").partitionBy(
+        "topic"
+    ).parquet(routed_dir)
+    last_id = commits.agg(F.max("commit_id")).scalar()
+    recorded = next_commits(new, group).select(
+        (F.coalesce(last_id, F.lit(0)) + 1 + F.monotonically_increasing_id()).alias("commit_id"),
+        "*",
     )
-    new_rows = stages.merged(stages.classify(_new_records(spark, root, spec, group), spec), spec)
-    new_totals = totals.key_totals(new_rows, spec.total_field, spec.amount_field, key_name(spec))
-    return resumed_totals(restored, new_totals, key_name(spec))
+    recorded.write.mode("append").parquet(f"{out_dir}/offset_commits")
+    return routed_dir
 
 
 def resumed_routing(
@@ -195,10 +254,11 @@ def resumed_routing(
     group: str = DEFAULT_GROUP,
     profile: str = DEFAULT_PROFILE,
 ) -> DataFrame:
-    """Deliveries of the records at or after the group's committed offsets."""
-    topics = topics_for(spark, root, profile)
-    frame = stages.classify(_new_records(spark, root, spec, group), spec, topics)
-    return stages.deliveries(frame, spec)
+    """Deliveries of the records at or after the group's committed offsets,
+    as appended by the restart job."""
+    out_dir = work_folder(spark, f"{spec.name}-resume-routing")
+    routed_dir = run_resume_routing(spark, root, spec, out_dir, group, profile)
+    return spark.read.parquet(routed_dir).select("seq", "topic", "key", "value")
 
 
 # Reports.
@@ -257,7 +317,8 @@ def run_job(
     Binds the destination topics (failing before any feed is read when a
     setting is missing), decodes and classifies every record once, and from
     that one pass writes: the routed records under ``routed/topic=<name>``,
-    the kept totals per key, and the invalid records with their raw bytes.
+    the kept totals per key, the invalid records with their raw bytes, and
+    the stage counts (inbound, allow-listed, merged).
     The classified rows are persisted (memory, then local disk) in a narrow
     projection so the three outputs do not decode the feed three times; a
     lost block is recomputed from the feed.  Stage counts are observed on
@@ -295,6 +356,10 @@ def run_job(
         counts = observation.get
     finally:
         slim.unpersist()
+    report = [(spec.name, stage, counts[stage]) for stage in audit.STAGES]
+    spark.createDataFrame(report, "feed string, stage string, records bigint").write.parquet(
+        f"{out_dir}/stage_counts"
+    )
     return JobOutputs(routed_dir, totals_dir, rejects_dir, counts)
 
 

@@ -48,15 +48,22 @@ def decode_feed(feed: DataFrame, spec: FeedSpec) -> DataFrame:
         *[F.col("_payload")[f].alias(f"_v_{f}") for f in spec.fields],
         *[json_kind(F.col("_payload")[f]).alias(f"_k_{f}") for f in spec.fields],
     )
-    values, bads = {}, []
+    values, bads = {}, {}
     for f in spec.fields:
         read = integer_field if f == spec.amount_field else text_field
-        values[f], bad = read(F.col(f"_v_{f}"), F.col(f"_k_{f}"))
-        bads.append(bad)
-    decoded = F.col("_root_ok") & ~reduce(lambda a, b: a | b, bads)
-    flagged = typed.withColumn("decoded", decoded)
+        values[f], bads[f] = read(F.col(f"_v_{f}"), F.col(f"_k_{f}"))
+    # Typed values get their own projection, so each is computed once for
+    # both the decoded flag and the output column.
+    extracted = typed.select(
+        *kept,
+        "_root_ok",
+        *[values[f].alias(f"_t_{f}") for f in spec.fields],
+        *[bads[f].alias(f"_bad_{f}") for f in spec.fields],
+    )
+    decoded = F.col("_root_ok") & ~reduce(lambda a, b: a | b, [F.col(f"_bad_{f}") for f in spec.fields])
+    flagged = extracted.withColumn("decoded", decoded)
     return flagged.select(
         *kept,
         "decoded",
-        *[F.when(F.col("decoded"), values[f]).alias(f) for f in spec.fields],
+        *[F.when(F.col("decoded"), F.col(f"_t_{f}")).alias(f) for f in spec.fields],
     )

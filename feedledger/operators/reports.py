@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.rounding import times_rate
 from feedledger.operators.records import card_fee
+from feedledger.operators import totals
 from feedledger.operators.stages import accepted
 from feedledger.specs import CARD_FEE_RATE, FeedSpec
 
@@ -152,3 +153,45 @@ def top_by_total(totals: DataFrame, key_name: str, k: int = 100) -> DataFrame:
     top = totals.orderBy(F.col("total").desc(), F.col(key_name).asc()).limit(k)
     ranking = Window.orderBy(F.col("total").desc(), F.col(key_name).asc())
     return top.select(F.row_number().over(ranking).cast("int").alias("rank"), key_name, "total")
+
+
+def late_records(classified: DataFrame, spec: FeedSpec, offset_chunk: int = 1 << 20) -> DataFrame:
+    """Records stamped earlier than an earlier record of the same log partition.
+
+    For each record, the greatest time stamp among the records before it in
+    its partition (by offset) is found by a running maximum chunked by
+    offset, so a long partition is spread over many tasks.  A record is late
+    when its own stamp is below that maximum; ``lateness`` is the gap.  Late
+    stamps matter because as-of lookups count a record by its stamp.
+    """
+    landed = classified.select(
+        "feed_topic", "feed_partition", "feed_offset", "seq", "record_ts", "disposition"
+    ).withColumn("_log", F.concat_ws("/", F.col("feed_topic"), F.col("feed_partition").cast("string")))
+    stamped = landed.withColumn("_micros", F.unix_micros("record_ts"))
+    chunk = F.floor(F.col("feed_offset") / F.lit(offset_chunk))
+    ran = totals.running_sums(
+        stamped, "_log", ["feed_offset", "seq"], ["_micros"], chunk, prefix="_max", combine="max"
+    )
+    # The running maximum includes the record itself; a strictly greater
+    # maximum means an earlier record was stamped later.
+    late = ran.where(F.col("_max_micros") > F.col("_micros"))
+    return late.select(
+        F.lit(spec.name).alias("feed"),
+        "seq",
+        "feed_partition",
+        "feed_offset",
+        "record_ts",
+        F.timestamp_micros(F.col("_max_micros")).alias("latest_earlier_ts"),
+        ((F.col("_max_micros") - F.col("_micros")) / F.lit(1_000_000.0)).alias("lateness_seconds"),
+        "disposition",
+    )
+
+
+def rejects_by_reason(classified: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Invalid records per failed check and log partition, to point a repair
+    at the producer partition that sends bad payloads."""
+    return (
+        classified.where(F.col("disposition") == F.lit("invalid"))
+        .groupBy(F.lit(spec.name).alias("feed"), "reason", "feed_partition")
+        .agg(F.count(F.lit(1)).alias("records"), F.min("seq").alias("first_seq"))
+    )

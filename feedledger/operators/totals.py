@@ -48,6 +48,7 @@ def running_sums(
     amounts: Sequence[str],
     chunk: Column,
     prefix: str = "running_",
+    combine: str = "sum",
 ) -> DataFrame:
     """Add ``prefix + a`` for each amount column ``a``: the sum of ``a`` over
     the rows of the same key up to and including this one, in ``order``.
@@ -58,32 +59,40 @@ def running_sums(
     earlier chunks; a join on (key, chunk) adds the two.  A hot key is thus
     spread over as many tasks as it has chunks.  Rows with equal ``order``
     values get distinct consecutive sums (a ROWS frame), so exact repeated
-    rows still each add their amount.
+    rows still each add their amount.  ``combine="max"`` gives running
+    maxima instead, by the same two levels.
     """
+    agg = {"sum": F.sum, "max": F.max}[combine]
     chunked = rows.withColumn("_chunk", chunk)
     upto = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = chunked.select("*", *[F.sum(a).over(upto).alias(f"_local_{a}") for a in amounts])
+    local = chunked.select("*", *[agg(a).over(upto).alias(f"_local_{a}") for a in amounts])
     # Chunk totals are aggregated partially on the map side from a second
     # read of the input: one small row per (key, chunk) and task is shuffled,
     # which costs less than sorting every row a second time.
     per_chunk = chunked.groupBy(key, "_chunk").agg(
-        *[F.sum(a).alias(f"_chunk_{a}") for a in amounts]
+        *[agg(a).alias(f"_chunk_{a}") for a in amounts]
     )
     earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
         key,
         "_chunk",
-        *[F.coalesce(F.sum(f"_chunk_{a}").over(earlier), F.lit(0)).alias(f"_before_{a}") for a in amounts],
+        *[agg(f"_chunk_{a}").over(earlier).alias(f"_before_{a}") for a in amounts],
     )
     joined = local.join(offsets, [key, "_chunk"])
     return joined.select(
-        *rows.columns,
-        *[(F.col(f"_before_{a}") + F.col(f"_local_{a}")).alias(prefix + a) for a in amounts],
+        *rows.columns, *[_with_earlier(a, combine).alias(prefix + a) for a in amounts]
     )
 
 
+def _with_earlier(a: str, combine: str) -> Column:
+    before, local = F.col(f"_before_{a}"), F.col(f"_local_{a}")
+    if combine == "max":
+        return F.greatest(before, local)  # greatest skips a null (no earlier chunk)
+    return F.coalesce(before, F.lit(0)) + local
+
+
 def running_totals(
     rows: DataFrame,
     key_field: str,

@@ -144,3 +144,14 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
 def settings_binding(spark: SparkSession, root: str, profile: str = DEFAULT_PROFILE) -> DataFrame:
     """The seven required settings of ``profile`` and whether each is set."""
     return bind_frame(spark, read_table(spark, root, "stream_settings"), profile)
+
+
+def late_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of both feeds stamped earlier than an earlier record of
+    their log partition."""
+    return _both(spark, root, reports.late_records)
+
+
+def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid records of both feeds per failed check and log partition."""
+    return _both(spark, root, reports.rejects_by_reason)

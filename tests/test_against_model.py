@@ -372,3 +372,30 @@ def test_sketches(spark, case):
     for acct, est in got.items():
         assert counts[acct] > 0.9 * 0.01 * m
         assert counts[acct] - 0.001 * m <= est <= counts[acct]
+
+
+def test_late_records_and_rejects_by_reason(spark, case):
+    root, pay, sal = case
+    late = Counter()
+    rejects = {}
+    for name, recs in (("payments", pay), ("sales", sal)):
+        logs = {}
+        for r in recs:
+            logs.setdefault((r.feed_topic, r.feed_partition), []).append(r)
+            if r.disposition == "invalid":
+                k = (name, r.reason, r.feed_partition)
+                n, first = rejects.get(k, (0, r.seq))
+                rejects[k] = (n + 1, min(first, r.seq))
+        for rows in logs.values():
+            latest = None
+            for r in sorted(rows, key=lambda r: (r.feed_offset, r.seq)):
+                latest = r.record_ts if latest is None else max(latest, r.record_ts)
+                if latest > r.record_ts:
+                    late[(name, r.seq, r.feed_offset, (latest - r.record_ts).total_seconds())] += 1
+    got = Counter(
+        (r["feed"], r["seq"], r["feed_offset"], r["lateness_seconds"])
+        for r in shared.late_records(spark, root).collect()
+    )
+    assert got == late
+    want = Counter((*k, n, first) for k, (n, first) in rejects.items())
+    assert bag(shared.rejects_by_reason(spark, root)) == want

@@ -9,6 +9,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedledger.plans import payments as P
 from feedledger.plans import sales as S
@@ -399,3 +400,30 @@ def test_late_records_and_rejects_by_reason(spark, case):
     assert got == late
     want = Counter((*k, n, first) for k, (n, first) in rejects.items())
     assert bag(shared.rejects_by_reason(spark, root)) == want
+
+
+def test_chunked_prefixes_with_tiny_chunks(spark, case):
+    """Force many chunks per key so the two-level prefix paths are used."""
+    from feedledger.operators import reports, stages, totals
+    from feedledger.plans.feeds import classified
+    from feedledger.specs import PAYMENTS, SALES
+
+    root, pay, sal = case
+    for spec, recs, key_field, amount_field, key_name in (
+        (PAYMENTS, pay, "fromAccount", "amount", "account"),
+        (SALES, sal, "salesType", "salesAmount", "sales_type"),
+    ):
+        frame = classified(spark, root, spec)
+        ran = totals.running_totals(stages.merged(frame, spec), key_field, amount_field, key_name, seq_chunk=7)
+        assert bag(ran) == model.running(recs, key_field, amount_field)
+
+    frame = classified(spark, root, PAYMENTS)
+    rows = stages.accepted(frame).select("record_ts", "fromAccount", F.col("adj_amount").alias("amount"))
+    requests = spark.read.parquet(f"{root}/lookup_requests.parquet").where("store = 'balance'")
+    tiny = totals.lookup_totals_as_of(requests, rows, "fromAccount", "amount", chunk_seconds=300)
+    wide = totals.lookup_totals_as_of(requests, rows, "fromAccount", "amount")
+    assert bag(tiny) == bag(wide)
+
+    late_tiny = reports.late_records(frame, PAYMENTS, offset_chunk=3)
+    late_wide = reports.late_records(frame, PAYMENTS)
+    assert bag(late_tiny) == bag(late_wide)

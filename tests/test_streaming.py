@@ -60,3 +60,15 @@ def test_routing_and_totals_survive_restarts(spark, scratch):
     assert bag(state_totals(spark, totals.checkpoint, "account")) == balances
     rejects = spark.read.parquet(routing.rejects).collect()
     assert sorted(r["reason"] for r in rejects) == ["undecodable", "undecodable"]
+
+
+def test_kafka_delivery_shape(spark, scratch):
+    from feedledger.operators import stages
+    from feedledger.streaming.feeds import kafka_records
+
+    write_feed(scratch, "payment_feed", feed_rows("payment-topic", _records(6, 0)))
+    frame = stages.classify(spark.read.parquet(f"{scratch}/payment_feed.parquet"), PAYMENTS, TOPICS)
+    records = kafka_records(stages.deliveries(frame, PAYMENTS))
+    # The Kafka sink takes the destination from a topic column and writes key and value.
+    assert records.columns == ["topic", "key", "value"]
+    assert {r["topic"] for r in records.collect()} <= set(TOPICS.values())

@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--tables", required=True)
     job.add_argument("--out", required=True)
     job.add_argument("--profile", default="default")
+    job.add_argument("--stop-on-invalid", action="store_true", help="fail on the first invalid record")
 
     stream = sub.add_parser("stream", help="route and total everything landed, then stop")
     stream.add_argument("feed", choices=sorted(FEEDS))
@@ -56,7 +57,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session()
     if args.command == "job":
-        outputs = feeds.run_job(spark, args.tables, FEEDS[args.feed], args.out, args.profile)
+        outputs = feeds.run_job(
+            spark, args.tables, FEEDS[args.feed], args.out, args.profile, args.stop_on_invalid
+        )
         print(json.dumps({"routed": outputs.routed, "totals": outputs.totals,
                           "rejects": outputs.rejects, "stages": outputs.stage_counts}))
     elif args.command == "stream":

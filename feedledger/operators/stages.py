@@ -128,3 +128,17 @@ def rejects(frame: DataFrame) -> DataFrame:
         F.col("raw_value").alias("value"),
         "reason",
     )
+
+
+def stop_on_invalid(frame: DataFrame) -> DataFrame:
+    """The same rows, but the first invalid record met fails the job with
+    its sequence number and failed check, as a consumer without a reject
+    path would stop.  The check is a filter, so no plan prunes it away."""
+    invalid = F.col("disposition") == F.lit(INVALID)
+    message = F.concat(
+        F.lit("invalid feed record at seq "),
+        F.col("seq").cast("string"),
+        F.lit(": "),
+        F.coalesce(F.col("reason"), F.lit("unknown")),
+    )
+    return frame.where(F.when(invalid, F.raise_error(message)).otherwise(F.lit(True)))

@@ -311,6 +311,7 @@ def run_job(
     spec: FeedSpec,
     out_dir: str,
     profile: str = DEFAULT_PROFILE,
+    stop_on_invalid: bool = False,
 ) -> JobOutputs:
     """Batch run of one feed.
 
@@ -318,7 +319,9 @@ def run_job(
     setting is missing), decodes and classifies every record once, and from
     that one pass writes: the routed records under ``routed/topic=<name>``,
     the kept totals per key, the invalid records with their raw bytes, and
-    the stage counts (inbound, allow-listed, merged).
+    the stage counts (inbound, allow-listed, merged).  With
+    ``stop_on_invalid`` the first invalid record fails the run instead of
+    going to the reject table.
     The classified rows are persisted (memory, then local disk) in a narrow
     projection so the three outputs do not decode the feed three times; a
     lost block is recomputed from the feed.  Stage counts are observed on
@@ -326,6 +329,8 @@ def run_job(
     """
     topics = topics_for(spark, root, profile)
     frame = stages.classify(read_feed(spark, root, spec), spec, topics)
+    if stop_on_invalid:
+        frame = stages.stop_on_invalid(frame)
     observed, observation = audit.observe_stages(frame, spec)
     invalid = F.col("disposition") == F.lit("invalid")
     slim = observed.select(

@@ -280,3 +280,18 @@ def test_repeated_delivery_counts_twice(spark, scratch):
     ]
     running = rows_of(P.running_balances(spark, scratch), "seq", "running_total")
     assert running == [(0, 70), (0, 140), (1, 210)]
+
+
+def test_stop_on_invalid(spark, scratch):
+    from pyspark.errors import PySparkException
+
+    from feedledger.plans.feeds import run_job
+    from feedledger.specs import PAYMENTS
+
+    records = [("ok", payment("ok", 1, "GBP", "T", "F", "BANK_RAILS_FOO")), ("bad", "{oops")]
+    write_feed(scratch, "payment_feed", feed_rows("payment-topic", records))
+    write_settings(scratch)
+    outputs = run_job(spark, scratch, PAYMENTS, f"{scratch}/kept")
+    assert spark.read.parquet(outputs.rejects).count() == 1
+    with pytest.raises(PySparkException, match="invalid feed record at seq 1: undecodable"):
+        run_job(spark, scratch, PAYMENTS, f"{scratch}/stopped", stop_on_invalid=True)

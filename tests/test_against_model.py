@@ -427,3 +427,22 @@ def test_chunked_prefixes_with_tiny_chunks(spark, case):
     late_tiny = reports.late_records(frame, PAYMENTS, offset_chunk=3)
     late_wide = reports.late_records(frame, PAYMENTS)
     assert bag(late_tiny) == bag(late_wide)
+
+
+def test_round_trips(spark, case):
+    """Publishing or encoding rows and decoding them again gives them back."""
+    from feedledger.operators import stages
+    from feedledger.operators.decode import decode_feed
+    from feedledger.plans.feeds import classified
+    from feedledger.specs import PAYMENTS, SALES
+
+    root = case[0]
+    for spec, publish in ((PAYMENTS, P.payments_publish), (SALES, S.sales_publish)):
+        frame = classified(spark, root, spec)
+        typed = stages.decoded_rows(frame, spec).where("decoded").select("seq", *spec.fields)
+        back = decode_feed(publish(spark, root), spec)
+        assert back.where("NOT decoded").count() == 0
+        assert bag(back.select("seq", *spec.fields)) == bag(typed)
+        merged = stages.merged(frame, spec)
+        again = decode_feed(stages.encoded(frame, spec), spec)
+        assert bag(again.select("seq", "key", *spec.fields)) == bag(merged)

@@ -1,9 +1,9 @@
 """The stages of a feed, each a DataFrame over one classified frame.
 
 ``classify`` decodes a feed and adds every per-record result in one narrow
-projection.  The stage functions select and filter it; a query that uses one
-stage reads only the columns that stage needs, and Catalyst prunes the rest
-(including the raw bytes) at the Parquet scan.
+stage (no shuffle).  The stage functions select and filter it; landed
+columns a query does not use, raw bytes included, are pruned at the Parquet
+scan.
 """
 
 from __future__ import annotations

@@ -24,9 +24,12 @@ from feedledger.operators.records import (
 from feedledger.specs import ACCEPTED, INVALID, FeedSpec
 
 
-# Columns of a landed feed carried through classification as they are.
+# Columns of a landed feed (and their text forms) carried through
+# classification outside the generator, so queries that do not use them
+# prune them.
 _LANDED = (
     "seq", "feed_topic", "feed_partition", "feed_offset", "record_ts", "raw_key", "raw_value", "key",
+    "value_text",
 )
 
 

@@ -40,7 +40,7 @@ def route_supported(spec: FeedSpec) -> Column:
     return F.coalesce(F.col(spec.route_field).isin(*spec.route_values), F.lit(False))
 
 
-def _checks(spec: FeedSpec) -> list[tuple[Column, str, str | None]]:
+def _ordered_checks(spec: FeedSpec) -> list[tuple[Column, str, str | None]]:
     """Ordered (condition, disposition, reason); the first that holds applies."""
     route = F.col(spec.route_field)
     branch = F.col(spec.branch_field)
@@ -78,7 +78,7 @@ def with_disposition(decoded: DataFrame, spec: FeedSpec) -> DataFrame:
     invalid record.  ``branch`` is the split label of an allow-listed record
     whose branch field matches, whether or not its amount is usable.
     """
-    checks = _checks(spec)
+    checks = _ordered_checks(spec)
     branch = None
     allowed = F.col("decoded") & route_supported(spec)
     for value, label in spec.branches:
@@ -132,8 +132,3 @@ def route_topic(spec: FeedSpec, topics: Mapping[str, str]) -> Column:
         expr = F.when(cond, topic) if expr is None else expr.when(cond, topic)
     return expr
 
-
-def merged_columns(spec: FeedSpec) -> list[Column]:
-    """Payload columns of the merged (adjusted) stream, in schema order."""
-    adjusted = adjusted_columns(spec)
-    return [adjusted.get(f, F.col(f)).alias(f) for f in spec.fields]

@@ -20,7 +20,7 @@ from feedledger.sources.tables import read_feed, read_table
 from feedledger.specs import PAYMENTS, SALES
 
 
-# Reference SQL (DuckDB dialect, one view per table) for the queries below
+# SQL statements of the results (DuckDB dialect, one view per table) of the queries below
 # that do not depend on payload decoding; tests compare each query with it.
 
 RESTORED_TOTALS_SQL = """

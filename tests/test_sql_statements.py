@@ -1,4 +1,4 @@
-"""Queries with reference SQL, compared with the same SQL run by DuckDB."""
+"""Queries with an SQL statement of their result, compared with that SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_sql_statement(spark, folder, query, sql):
     root = data_dir(folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -18,7 +18,12 @@ from feedledger.plans import feeds, payments, sales, shared
 from feedledger.session import build_session
 from feedledger.specs import FEEDS
 from feedledger.streaming.feeds import FeedSource
-from feedledger.streaming.runs import StreamFolders, route_until_caught_up, total_until_caught_up
+from feedledger.streaming.runs import (
+    StreamFolders,
+    route_until_caught_up,
+    start_feed,
+    total_until_caught_up,
+)
 
 
 def _queries() -> dict:
@@ -48,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--source", required=True, help="landing folder of the feed")
     stream.add_argument("--state", required=True, help="sink and checkpoint folder; reuse to resume")
     stream.add_argument("--profile", default="default")
+    stream.add_argument("--follow", action="store_true", help="keep running on new files")
 
     query = sub.add_parser("query", help="write one query's result as Parquet")
     query.add_argument("name", choices=sorted(_queries()))
@@ -66,8 +72,14 @@ def main(argv: list[str] | None = None) -> None:
         spec = FEEDS[args.feed]
         folders = StreamFolders(args.state)
         topics = feeds.topics_for(spark, args.tables, args.profile)
-        route_until_caught_up(spark, FeedSource(args.source), spec, topics, folders)
-        total_until_caught_up(spark, FeedSource(args.source), spec, StreamFolders(f"{args.state}/totals"))
+        if args.follow:
+            for query in start_feed(spark, FeedSource(args.source), spec, topics, folders):
+                query.awaitTermination()
+        else:
+            route_until_caught_up(spark, FeedSource(args.source), spec, topics, folders)
+            total_until_caught_up(
+                spark, FeedSource(args.source), spec, StreamFolders(f"{args.state}/totals")
+            )
     else:
         _queries()[args.name](spark, args.tables).write.parquet(args.out)
 

@@ -54,16 +54,24 @@ def read_feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
     return reader.parquet(source.folder)
 
 
-def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+def read_kafka_feed(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
     """Stream of a feed topic from a Kafka broker, from the earliest offset,
-    in the landed-feed shape (the log position stands in for ``seq``)."""
-    raw = (
+    in the landed-feed shape (the log position stands in for ``seq``).
+    ``max_offsets_per_trigger`` bounds a micro-batch after a long stop."""
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
     return raw.select(
         F.col("offset").alias("seq"),
         "topic",

@@ -82,6 +82,28 @@ def total_until_caught_up(
     ).awaitTermination()
 
 
+def start_feed(
+    spark: SparkSession,
+    source: FeedSource,
+    spec: FeedSpec,
+    topics: dict[str, str],
+    folders: StreamFolders,
+    interval: str = "10 seconds",
+) -> list:
+    """Start routing, rejects and kept totals of one feed and leave them
+    running on a processing-time trigger; returns the running queries."""
+    trigger = Trigger(available_now=False, interval=interval)
+    routing = start_routing(
+        read_feed_stream(spark, source), spec, topics,
+        folders.routed, folders.rejects, folders.checkpoint, trigger,
+    )
+    totals = start_totals(
+        read_feed_stream(spark, source), spec, folders.changelog,
+        f"{folders.checkpoint}/totals", trigger,
+    )
+    return [*routing, totals]
+
+
 def routed_stream(
     spark: SparkSession, root: str, spec: FeedSpec, profile: str = DEFAULT_PROFILE
 ) -> DataFrame:

@@ -72,3 +72,29 @@ def test_kafka_delivery_shape(spark, scratch):
     # The Kafka sink takes the destination from a topic column and writes key and value.
     assert records.columns == ["topic", "key", "value"]
     assert {r["topic"] for r in records.collect()} <= set(TOPICS.values())
+
+
+def test_running_feed_streams_pick_up_new_files(spark, scratch):
+    from feedledger.streaming.runs import start_feed
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    folders = StreamFolders(os.path.join(scratch, "live"))
+    write_feed(landing, "part-1", feed_rows("payment-topic", _records(10, 0)))
+    queries = start_feed(spark, FeedSource(landing), PAYMENTS, TOPICS, folders, interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        write_feed(landing, "part-2", feed_rows("payment-topic", _records(10, 10), start_seq=50))
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    whole = os.path.join(scratch, "whole")
+    os.makedirs(whole)
+    rows = feed_rows("payment-topic", _records(10, 0)) + feed_rows("payment-topic", _records(10, 10), start_seq=50)
+    write_feed(whole, "payment_feed", rows)
+    write_settings(whole)
+    assert bag(routed_records(spark, folders.routed)) == bag(P.payments_job(spark, whole))
+    assert bag(kept_totals(spark, folders.changelog, "account")) == bag(P.account_balances(spark, whole))

@@ -295,3 +295,9 @@ def test_stop_on_invalid(spark, scratch):
     assert spark.read.parquet(outputs.rejects).count() == 1
     with pytest.raises(PySparkException, match="invalid feed record at seq 1: undecodable"):
         run_job(spark, scratch, PAYMENTS, f"{scratch}/stopped", stop_on_invalid=True)
+
+
+def test_readback_of_an_empty_destination(spark, payment_scenario):
+    # Only rails-foo and rails-bar receive records; another topic reads back empty.
+    assert P.payments_readback(spark, payment_scenario, topic="rails-baz-topic").count() == 0
+    assert P.payments_readback(spark, payment_scenario, topic="rails-bar-topic").count() == 1

@@ -23,8 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from feedledger.operators import stages
+from feedledger.operators.decode import decode_feed
 from feedledger.plans.feeds import key_name
 from feedledger.specs import FEED_SCHEMA, FeedSpec
 
@@ -132,6 +134,31 @@ def routed_records(spark: SparkSession, routed_dir: str) -> DataFrame:
     return spark.read.parquet(routed_dir).select("seq", "topic", "key", "value")
 
 
+# Columns of a routing sink, its destination folder name last.
+ROUTED_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("key", StringType()),
+        StructField("value", StringType()),
+        StructField("topic", StringType()),
+    ]
+)
+
+
+def read_routed_stream(spark: SparkSession, routed_dir: str, topic: str, spec: FeedSpec) -> DataFrame:
+    """One destination of a routing sink read as a stream and decoded, as a
+    downstream consumer of that topic would.  A file-sink folder read as a
+    stream yields only committed micro-batches; the topic filter prunes the
+    other destination folders."""
+    delivered = (
+        spark.readStream.schema(ROUTED_SCHEMA)
+        .parquet(routed_dir)
+        .where(F.col("topic") == F.lit(topic))
+        .drop("topic")
+    )
+    return decode_feed(delivered, spec).select("seq", "key", *spec.fields)
+
+
 def _append_changes(changelog_dir: str):
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(

@@ -98,3 +98,28 @@ def test_running_feed_streams_pick_up_new_files(spark, scratch):
     write_settings(whole)
     assert bag(routed_records(spark, folders.routed)) == bag(P.payments_job(spark, whole))
     assert bag(kept_totals(spark, folders.changelog, "account")) == bag(P.account_balances(spark, whole))
+
+
+def test_routed_destination_read_back_as_a_stream(spark, scratch):
+    from feedledger.streaming.feeds import read_routed_stream
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    rows = feed_rows("payment-topic", _records(12, 0))
+    write_feed(landing, "part-1", rows)
+    folders = StreamFolders(os.path.join(scratch, "routing"))
+    route_until_caught_up(spark, FeedSource(landing), PAYMENTS, TOPICS, folders)
+    out = os.path.join(scratch, "consumer")
+    query = (
+        read_routed_stream(spark, folders.routed, "rails-foo-topic", PAYMENTS)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(scratch, "consumer-checkpoint"))
+        .trigger(availableNow=True)
+        .start(out)
+    )
+    query.awaitTermination()
+    whole = os.path.join(scratch, "whole")
+    os.makedirs(whole)
+    write_feed(whole, "payment_feed", rows)
+    write_settings(whole)
+    assert bag(spark.read.parquet(out)) == bag(P.payments_readback(spark, whole))

@@ -37,6 +37,12 @@ def stage_counts(classified: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def observe_stream_stages(classified: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The same stream, observed: each micro-batch's progress reports its
+    stage counts under ``<feed>_stages`` (no extra pass, data unchanged)."""
+    return classified.observe(f"{spec.name}_stages", *_stage_counts(spec))
+
+
 def observe_stages(classified: DataFrame, spec: FeedSpec) -> tuple[DataFrame, Observation]:
     """The same frame, observed: the stage counts are filled in by whatever
     action runs on it, with no extra pass and no change to the data."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from feedledger.operators import stages
+from feedledger.operators import audit, stages
 from feedledger.operators.decode import decode_feed
 from feedledger.plans.feeds import key_name
 from feedledger.specs import FEED_SCHEMA, FeedSpec
@@ -108,10 +108,11 @@ def start_routing(
     checkpoint_dir: str,
     trigger: Trigger = Trigger(),
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the routing and reject queries of one feed stream."""
+    """Start the routing and reject queries of one feed stream.  The routing
+    query reports each micro-batch's stage counts in its progress."""
     frame = stages.classify(stream, spec, topics)
     routed = (
-        stages.deliveries(frame, spec)
+        stages.deliveries(audit.observe_stream_stages(frame, spec), spec)
         .writeStream.format("parquet")
         .partitionBy("topic")
         .outputMode("append")
@@ -129,6 +130,19 @@ def start_routing(
     )
 
 
+def stage_counts_so_far(query: StreamingQuery, spec: FeedSpec) -> dict[str, int]:
+    """Stage counts summed over the micro-batches the routing query has
+    reported since it started (its recent progress)."""
+    totals: dict[str, int] = {}
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics.get(f"{spec.name}_stages")
+        if metrics is None:
+            continue
+        for stage, value in metrics.asDict().items():
+            totals[stage] = totals.get(stage, 0) + value
+    return totals
+
+
 def routed_records(spark: SparkSession, routed_dir: str) -> DataFrame:
     """Committed content of a routing sink: seq, topic, key, value."""
     return spark.read.parquet(routed_dir).select("seq", "topic", "key", "value")

@@ -24,6 +24,7 @@ from feedledger.streaming.feeds import (
     kept_totals,
     read_feed_stream,
     routed_records,
+    stage_counts_so_far,
     start_routing,
     start_totals,
     table_source,
@@ -59,8 +60,9 @@ def route_until_caught_up(
     spec: FeedSpec,
     topics: dict[str, str],
     folders: StreamFolders,
-) -> None:
-    """Route everything landed so far, then stop (resuming if run before)."""
+) -> dict[str, int]:
+    """Route everything landed so far, then stop (resuming if run before).
+    Returns the stage counts of the records routed in this run."""
     queries = start_routing(
         read_feed_stream(spark, source),
         spec,
@@ -71,6 +73,7 @@ def route_until_caught_up(
     )
     for query in queries:
         query.awaitTermination()
+    return stage_counts_so_far(queries[0], spec)
 
 
 def total_until_caught_up(

@@ -44,7 +44,9 @@ def test_routing_and_totals_survive_restarts(spark, scratch):
     source = FeedSource(landing)
 
     write_feed(landing, "part-1", first)
-    route_until_caught_up(spark, source, PAYMENTS, TOPICS, routing)
+    counts = route_until_caught_up(spark, source, PAYMENTS, TOPICS, routing)
+    # 20 records and one undecodable one landed; a third of them on unlisted rails.
+    assert counts["inbound"] == 21 and counts["allow_listed"] == 14
     total_until_caught_up(spark, source, PAYMENTS, totals)
     # Restarting with nothing new lands nothing new.
     route_until_caught_up(spark, source, PAYMENTS, TOPICS, routing)

@@ -57,7 +57,7 @@ def keep(spark: SparkSession, frame: DataFrame, label: str, path: str | None = N
 
 def key_name(spec: FeedSpec) -> str:
     """Name of the totals key column: account or sales_type."""
-    return "account" if spec.total_field == "fromAccount" else "sales_type"
+    return spec.total_key
 
 
 # Decoding and the per-record stages.

@@ -52,6 +52,8 @@ class FeedSpec:
     setting that holds its destination topic.  ``branches`` maps each matched
     value of ``branch_field`` (upper-cased first when ``branch_upper``) to its
     branch label.  ``adjusted_branch`` is the branch whose amount is changed.
+    ``total_field`` is grouped into the kept totals, whose key column is
+    named ``total_key``.  ``payload_schema`` is the typed row decoding gives.
     """
 
     name: str
@@ -66,6 +68,7 @@ class FeedSpec:
     branch_upper: bool
     adjusted_branch: str
     total_field: str
+    total_key: str
     store: str
     null_route_reason: str | None
     null_branch_reason: str
@@ -112,6 +115,7 @@ PAYMENTS = FeedSpec(
     branch_upper=False,
     adjusted_branch="currency-usd",
     total_field="fromAccount",
+    total_key="account",
     store="balance",
     null_route_reason="null_rails",
     null_branch_reason="null_currency",
@@ -134,6 +138,7 @@ SALES = FeedSpec(
     branch_upper=True,
     adjusted_branch="sales-type-card",
     total_field="salesType",
+    total_key="sales_type",
     store="totalAmount",
     null_route_reason=None,
     null_branch_reason="null_sales_type",

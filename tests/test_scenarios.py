@@ -301,3 +301,16 @@ def test_readback_of_an_empty_destination(spark, payment_scenario):
     # Only rails-foo and rails-bar receive records; another topic reads back empty.
     assert P.payments_readback(spark, payment_scenario, topic="rails-baz-topic").count() == 0
     assert P.payments_readback(spark, payment_scenario, topic="rails-bar-topic").count() == 1
+
+
+def test_typed_rows_follow_the_payload_schema(spark, payment_scenario, sales_scenario):
+    from feedledger.specs import PAYMENTS, SALES
+
+    for spec, query, root in (
+        (PAYMENTS, P.payments_decode, payment_scenario),
+        (SALES, S.sales_decode, sales_scenario),
+    ):
+        typed = query(spark, root).select(*spec.fields)
+        assert [(f.name, f.dataType) for f in typed.schema.fields] == [
+            (f.name, f.dataType) for f in spec.payload_schema.fields
+        ]

@@ -111,3 +111,27 @@ def test_half_up_rounding_matches_the_model(spark):
     for r in got:
         assert r["fee"] == model.half_up(float(r["a"]) * 0.0025)
         assert r["gbp"] == model.half_up(float(r["a"]) * 0.8)
+
+
+def test_random_sales_types_branch_like_the_model(spark, scratch):
+    from feedledger.plans import sales as S
+    from tests.warehouse import sale, write_settings
+
+    rng = random.Random(99)
+    # Made-up sales types: case variants and Unicode look-alikes of CASH and CARD.
+    pieces = ["c", "C", "a", "A", "s", "S", "ſ", "h", "H", "r", "R", "d", "D", "ı", "ß", "ｃ", "Á", " "]
+    types = ["".join(rng.choice(pieces) for _ in range(rng.randint(3, 5))) for _ in range(300)]
+    types += ["CASH", "cash", "Cash", "CARD", "card", "caſh", "ＣＡＲＤ", "CÁRD", "cash ", None]
+    stores = ["DB", "ES", "db", "ES ", None]
+    records = [
+        (f"e{i}", sale(f"e{i}", t, rng.choice([None, 200, -200, 1000]), rng.choice(stores)))
+        for i, t in enumerate(types)
+    ]
+    write_feed(scratch, "sales_feed", feed_rows("sales-topic", records))
+    write_settings(scratch)
+    want = {r.seq: (r.disposition, r.branch) for r in model.sales(scratch)}
+    frame_rows = S.sales_dispositions(spark, scratch).collect()
+    got_disp = {r["seq"]: r["disposition"] for r in frame_rows}
+    got_branch = {r["seq"]: r["branch"] for r in S.sales_by_type(spark, scratch).collect()}
+    assert got_disp == {k: d for k, (d, _) in want.items()}
+    assert got_branch == {k: b for k, (_, b) in want.items() if b is not None}

@@ -51,11 +51,12 @@ def heavy_hitters(rows: DataFrame, field: str, out_key: str, share: float = 0.01
     """Values of ``field`` holding more than ``share`` of the non-null rows,
     with their row counts.
 
-    The total row count is a scalar subquery evaluated once; the per-value
-    counts aggregate partially on the map side, so a hot value costs one
-    partial row per task.
+    The per-value counts aggregate partially on the map side, so a hot value
+    costs one partial row per task.  The total is the sum of those counts,
+    a scalar subquery that reuses the same shuffle instead of reading the
+    rows again.
     """
     present = rows.where(F.col(field).isNotNull())
-    total = present.agg(F.count(F.lit(1))).scalar()
     counts = present.groupBy(F.col(field).alias(out_key)).agg(F.count(F.lit(1)).alias("payments"))
+    total = counts.agg(F.sum("payments")).scalar()
     return counts.where(F.col("payments") > total * F.lit(float(share)))

@@ -29,7 +29,7 @@ from feedledger.operators.decode import decode_feed
 from feedledger.session import work_folder
 from feedledger.sources.settings import DEFAULT_PROFILE, bind_settings
 from feedledger.sources.tables import read_feed, read_table
-from feedledger.specs import FeedSpec
+from feedledger.specs import ROUTED_SCHEMA, FeedSpec
 
 DEFAULT_GROUP = "ledger-streams"
 
@@ -55,6 +55,12 @@ def keep(spark: SparkSession, frame: DataFrame, label: str, path: str | None = N
     return spark.read.parquet(target)
 
 
+def read_routed(spark: SparkSession, routed_dir: str) -> DataFrame:
+    """Routed records as written, one folder per destination topic; the
+    explicit schema also reads a run that routed nothing."""
+    return spark.read.schema(ROUTED_SCHEMA).parquet(routed_dir)
+
+
 def key_name(spec: FeedSpec) -> str:
     """Name of the totals key column: account or sales_type."""
     return spec.total_key
@@ -258,7 +264,7 @@ def resumed_routing(
     as appended by the restart job."""
     out_dir = work_folder(spark, f"{spec.name}-resume-routing")
     routed_dir = run_resume_routing(spark, root, spec, out_dir, group, profile)
-    return spark.read.parquet(routed_dir).select("seq", "topic", "key", "value")
+    return read_routed(spark, routed_dir).select("seq", "topic", "key", "value")
 
 
 # Reports.
@@ -371,7 +377,7 @@ def run_job(
 def job(spark: SparkSession, root: str, spec: FeedSpec, profile: str = DEFAULT_PROFILE) -> DataFrame:
     """Run the batch job into a new work folder; return its routed records."""
     outputs = run_job(spark, root, spec, work_folder(spark, f"{spec.name}-job"), profile)
-    return spark.read.parquet(outputs.routed).select("seq", "topic", "key", "value")
+    return read_routed(spark, outputs.routed).select("seq", "topic", "key", "value")
 
 
 def readback(
@@ -379,6 +385,6 @@ def readback(
 ) -> DataFrame:
     """Run the batch job, then read one destination back and decode it."""
     outputs = run_job(spark, root, spec, work_folder(spark, f"{spec.name}-job"), profile)
-    delivered = spark.read.parquet(outputs.routed).where(F.col("topic") == F.lit(topic))
+    delivered = read_routed(spark, outputs.routed).where(F.col("topic") == F.lit(topic))
     decoded = decode_feed(delivered.drop("topic"), spec)
     return decoded.select("seq", "key", *spec.fields)

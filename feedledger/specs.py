@@ -33,6 +33,17 @@ FEED_SCHEMA = StructType(
     ]
 )
 
+# Columns of routed records as written, the destination (a folder per
+# topic) last.
+ROUTED_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("key", StringType()),
+        StructField("value", StringType()),
+        StructField("topic", StringType()),
+    ]
+)
+
 # Disposition labels given to every feed record.
 ACCEPTED = "accepted"
 UNSUPPORTED_ROUTE = "unsupported_route"

@@ -22,13 +22,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from feedledger.operators import audit, stages
 from feedledger.operators.decode import decode_feed
 from feedledger.plans.feeds import key_name
-from feedledger.specs import FEED_SCHEMA, FeedSpec
+from feedledger.specs import FEED_SCHEMA, ROUTED_SCHEMA, FeedSpec
 
 
 @dataclass(frozen=True)
@@ -144,19 +144,15 @@ def stage_counts_so_far(query: StreamingQuery, spec: FeedSpec) -> dict[str, int]
 
 
 def routed_records(spark: SparkSession, routed_dir: str) -> DataFrame:
-    """Committed content of a routing sink: seq, topic, key, value."""
-    return spark.read.parquet(routed_dir).select("seq", "topic", "key", "value")
-
-
-# Columns of a routing sink, its destination folder name last.
-ROUTED_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("key", StringType()),
-        StructField("value", StringType()),
-        StructField("topic", StringType()),
-    ]
-)
+    """Committed content of a routing sink: seq, topic, key, value.  A sink
+    that has not committed a micro-batch yet holds no records."""
+    try:
+        routed = spark.read.schema(ROUTED_SCHEMA).parquet(routed_dir)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        routed = spark.createDataFrame([], ROUTED_SCHEMA)
+    return routed.select("seq", "topic", "key", "value")
 
 
 def read_routed_stream(spark: SparkSession, routed_dir: str, topic: str, spec: FeedSpec) -> DataFrame:
@@ -197,6 +193,12 @@ def start_totals(
     sums = rows.groupBy(F.col(spec.total_field).alias(key_name(spec))).agg(
         F.sum(spec.amount_field).alias("total")
     )
+    # The change log exists from the start, so lookups can read it before
+    # the first micro-batch commits.
+    empty = stream.sparkSession.createDataFrame(
+        [], f"{key_name(spec)} string, total bigint, batch_id bigint"
+    )
+    empty.write.mode("append").parquet(changelog_dir)
     writer = (
         sums.writeStream.outputMode("update")
         .foreachBatch(_append_changes(changelog_dir))

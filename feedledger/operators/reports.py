@@ -166,15 +166,24 @@ def late_records(classified: DataFrame, spec: FeedSpec, offset_chunk: int = 1 <<
     """
     landed = classified.select(
         "feed_topic", "feed_partition", "feed_offset", "seq", "record_ts", "disposition"
-    ).withColumn("_log", F.concat_ws("/", F.col("feed_topic"), F.col("feed_partition").cast("string")))
-    stamped = landed.withColumn("_micros", F.unix_micros("record_ts"))
+    )
+    # Copies share their position and stamp: count them once, so a hot group
+    # of copies is one row in the running maximum, then list each copy.
+    copies = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    stamped = copies.select(
+        "*",
+        F.concat_ws("/", F.col("feed_topic"), F.col("feed_partition").cast("string")).alias("_log"),
+        F.unix_micros("record_ts").alias("_micros"),
+    )
     chunk = F.floor(F.col("feed_offset") / F.lit(offset_chunk))
     ran = totals.running_sums(
         stamped, "_log", ["feed_offset", "seq"], ["_micros"], chunk, prefix="_max", combine="max"
     )
     # The running maximum includes the record itself; a strictly greater
     # maximum means an earlier record was stamped later.
-    late = ran.where(F.col("_max_micros") > F.col("_micros"))
+    late = totals.expand_copies(
+        ran.where(F.col("_max_micros") > F.col("_micros")), "_copies", ["_log", "seq"]
+    )
     return late.select(
         F.lit(spec.name).alias("feed"),
         "seq",

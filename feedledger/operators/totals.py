@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 DEFAULT_SEQ_CHUNK = 1 << 20
 # Width of an as-of chunk in seconds of event time.
 DEFAULT_TIME_CHUNK_SECONDS = 60
+# Copies of one row expanded by one task when running totals are listed.
+DEFAULT_COPY_BLOCK = 1 << 16
 
 
 def key_totals(rows: DataFrame, key_field: str, amount_field: str, key_name: str) -> DataFrame:
@@ -93,24 +95,65 @@ def _with_earlier(a: str, combine: str) -> Column:
     return F.coalesce(before, F.lit(0)) + local
 
 
+def expand_copies(
+    groups: DataFrame, copies: str, keys: Sequence[str], block: int = DEFAULT_COPY_BLOCK
+) -> DataFrame:
+    """One row per copy of each group: adds ``_k``, 1 to the group's count.
+
+    Groups of at most ``block`` copies are expanded where they are.  Larger
+    groups are first cut into blocks, the blocks spread over tasks by a hash
+    of (keys, block), and each block expanded there, so no task produces
+    more than ``block`` rows of one group.
+    """
+    count = F.col(copies)
+    small = groups.where(count <= block).select(
+        "*", F.explode(F.sequence(F.lit(1).cast("bigint"), count.cast("bigint"))).alias("_k")
+    )
+    width = F.lit(block).cast("bigint")
+    cut = groups.where(count > block).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((count - 1) / width))).alias("_block")
+    )
+    spread = cut.repartition(*keys, "_block").select(
+        *groups.columns,
+        F.explode(
+            F.sequence(F.col("_block") * width + 1, F.least(count.cast("bigint"), (F.col("_block") + 1) * width))
+        ).alias("_k"),
+    )
+    return small.unionByName(spread)
+
+
 def running_totals(
     rows: DataFrame,
     key_field: str,
     amount_field: str,
     key_name: str,
     seq_chunk: int = DEFAULT_SEQ_CHUNK,
+    copy_block: int = DEFAULT_COPY_BLOCK,
 ) -> DataFrame:
     """History of each key's total in landing order.
 
     One row per row with non-null key and amount: ``key_name``, seq, amount
     and running_total.  The last running_total of a key equals its total.
+
+    Exact copies share their landing sequence number, so a group of copies
+    would land in one task however the sequence is chunked.  Copies are
+    therefore counted once (a partially aggregated group by key, seq and
+    amount), the running sum is taken over the distinct rows weighted by
+    their copy count, and each group is expanded back to one row per copy:
+    the k-th copy's total is the group's end total less the amounts of the
+    copies after it.  A group larger than ``copy_block`` is expanded in
+    blocks spread over tasks.
     """
     base = rows.where(F.col(key_field).isNotNull() & F.col(amount_field).isNotNull()).select(
         F.col(key_field).alias(key_name), "seq", F.col(amount_field).alias("amount")
     )
+    groups = base.groupBy(key_name, "seq", "amount").agg(F.count(F.lit(1)).alias("_copies"))
+    weighted = groups.withColumn("_weight", F.col("amount") * F.col("_copies"))
     chunk = F.floor(F.col("seq") / F.lit(seq_chunk))
-    ran = running_sums(base, key_name, ["seq"], ["amount"], chunk)
-    return ran.select(key_name, "seq", "amount", F.col("running_amount").alias("running_total"))
+    ran = running_sums(weighted, key_name, ["seq", "amount"], ["_weight"], chunk)
+    expanded = expand_copies(ran, "_copies", [key_name, "seq"], copy_block)
+    total = F.col("running__weight") - (F.col("_copies") - F.col("_k")) * F.col("amount")
+    return expanded.select(key_name, "seq", "amount", total.alias("running_total"))
 
 
 def _askable(requests: DataFrame) -> Column:
@@ -154,13 +197,20 @@ def lookup_totals_as_of(
     paired with the rows it covers, so a hot key costs no more than its rows.
     """
     amount = F.col(amount_field)
-    facts = rows.where(F.col(key_field).isNotNull() & amount.isNotNull()).select(
-        F.col(key_field).alias("_key"),
-        F.col("record_ts").alias("_ts"),
-        F.lit(0).alias("_kind"),
-        amount.alias("_amount"),
-        F.lit(1).cast("bigint").alias("_rows"),
-        F.lit(None).cast("bigint").alias("request_id"),
+    # Rows of a key stamped alike (copies among them) are summed first, with
+    # partial aggregation, so a hot group of copies is one fact, not one task.
+    facts = (
+        rows.where(F.col(key_field).isNotNull() & amount.isNotNull())
+        .groupBy(F.col(key_field).alias("_key"), F.col("record_ts").alias("_ts"))
+        .agg(F.sum(amount).alias("_amount"), F.count(F.lit(1)).alias("_rows"))
+        .select(
+            "_key",
+            "_ts",
+            F.lit(0).alias("_kind"),
+            "_amount",
+            "_rows",
+            F.lit(None).cast("bigint").alias("request_id"),
+        )
     )
     asks = requests.where(_askable(requests)).select(
         F.col("lookup_key").alias("_key"),

@@ -314,3 +314,18 @@ def test_typed_rows_follow_the_payload_schema(spark, payment_scenario, sales_sce
         assert [(f.name, f.dataType) for f in typed.schema.fields] == [
             (f.name, f.dataType) for f in spec.payload_schema.fields
         ]
+
+
+def test_hot_group_of_copies_in_running_totals(spark, scratch):
+    from feedledger.operators import stages, totals
+    from feedledger.plans.feeds import classified
+    from feedledger.specs import PAYMENTS
+
+    hot = payment("hot", 7, "GBP", "T", "HOT", "BANK_RAILS_FOO")
+    rows = feed_rows("payment-topic", [("hot", hot), ("x", payment("x", 5, "GBP", "T", "HOT", "BANK_RAILS_FOO"))])
+    rows += [dict(rows[0]) for _ in range(24)]  # 25 exact copies of the first landed row
+    write_feed(scratch, "payment_feed", rows)
+    merged = stages.merged(classified(spark, scratch, PAYMENTS), PAYMENTS)
+    ran = totals.running_totals(merged, "fromAccount", "amount", "account", seq_chunk=1, copy_block=4)
+    got = sorted((r["seq"], r["amount"], r["running_total"]) for r in ran.collect())
+    assert got == [(0, 7, 7 * k) for k in range(1, 26)] + [(1, 5, 175 + 5)]

@@ -100,26 +100,21 @@ def expand_copies(
 ) -> DataFrame:
     """One row per copy of each group: adds ``_k``, 1 to the group's count.
 
-    Groups of at most ``block`` copies are expanded where they are.  Larger
-    groups are first cut into blocks, the blocks spread over tasks by a hash
-    of (keys, block), and each block expanded there, so no task produces
-    more than ``block`` rows of one group.
+    Each group is cut into blocks of at most ``block`` copies (one block for
+    almost every group), the blocks are spread over tasks by a hash of
+    (keys, block), and each block is expanded there, so no task produces
+    more than ``block`` rows of one group.  The spreading shuffle moves one
+    slim row per block; the groups are computed once.
     """
-    count = F.col(copies)
-    small = groups.where(count <= block).select(
-        "*", F.explode(F.sequence(F.lit(1).cast("bigint"), count.cast("bigint"))).alias("_k")
-    )
+    count = F.col(copies).cast("bigint")
     width = F.lit(block).cast("bigint")
-    cut = groups.where(count > block).select(
+    cut = groups.select(
         "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((count - 1) / width))).alias("_block")
     )
-    spread = cut.repartition(*keys, "_block").select(
-        *groups.columns,
-        F.explode(
-            F.sequence(F.col("_block") * width + 1, F.least(count.cast("bigint"), (F.col("_block") + 1) * width))
-        ).alias("_k"),
+    first, last = F.col("_block") * width + 1, F.least(count, (F.col("_block") + 1) * width)
+    return cut.repartition(*keys, "_block").select(
+        *groups.columns, F.explode(F.sequence(first, last)).alias("_k")
     )
-    return small.unionByName(spread)
 
 
 def running_totals(

@@ -2,9 +2,9 @@
 
 Every document is a set of word shingles. Minima of the set under many hash
 functions are grouped in bands; documents that agree on a band are candidates.
-Only the low four bits of each minimum are kept beside them, packed into
-64-bit words, so a candidate's similarity is estimated by counting bits and
-corrected for chance agreement. What passes is confirmed on the full sets.
+For those, the lowest bit of many more minima is kept, packed into 64-bit words,
+so that a pair's similarity is estimated by counting bits and corrected for
+chance agreement. What passes is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -23,16 +23,17 @@ from feedledger.llm.storage import saved
 from feedledger.llm.words import mix, shingle_sets
 
 ROWS = 4  # minima in a band
-BITS = 4  # low bits kept of each minimum
+LONGS = 32  # 64-bit words of a signature, one bit for each minimum
 #: A linked pair shares no band, or is estimated too low, about once in 100,000.
 MISS = 1e-5
 SIGMAS = 4.5
+HUB_TURNS = 3  # times that each bucket's nodes are compared with one of them
 
 
 def band_count(similarity: float) -> int:
     """Bands needed so that a pair at ``similarity`` shares one but for MISS."""
     needed = math.log(MISS) / math.log(1 - min(similarity, 0.999) ** ROWS)
-    return 4 * max(1, math.ceil(needed / 4))
+    return math.ceil(needed)
 
 
 def _multipliers(count: int) -> np.ndarray:
@@ -47,12 +48,11 @@ def _minima(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return least
 
 
-def _signatures(words: int, bands: int):
-    """Arrow function: the size, digest, packed low bits and band keys of each text."""
+def _banded(words: int, bands: int):
+    """Arrow function: the size, digest and band keys of each text's shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers = _multipliers(bands * ROWS)
-        shifts = np.arange(16, dtype=np.uint64) * np.uint64(BITS)
         salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
         for batch in batches:
             sizes, digests, minima = [], [], []
@@ -61,9 +61,6 @@ def _signatures(words: int, bands: int):
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 minima.append(_minima(shingles, multipliers))
             least = np.array(minima, np.uint32).reshape(len(sizes), bands, ROWS).astype(np.uint64)
-            # the multiplied value's low bits hardly differ between functions, so mix first
-            low = (mix(least) & np.uint64((1 << BITS) - 1)).reshape(len(sizes), -1, 16)
-            packed = np.bitwise_or.reduce(low << shifts, axis=2).view(np.int64)
             keys = np.broadcast_to(salt, (len(sizes), bands)).copy()
             for k in range(ROWS):
                 keys = mix(keys + least[:, :, k])
@@ -73,10 +70,9 @@ def _signatures(words: int, bands: int):
                     batch.column("text_hash"),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
-                    _lists(packed),
                     _lists(keys.view(np.int64)),
                 ],
-                names=["doc_id", "text_hash", "n_shingles", "node", "bits", "bands"],
+                names=["doc_id", "text_hash", "n_shingles", "node", "bands"],
             )
 
     return run
@@ -88,44 +84,53 @@ def _lists(values: np.ndarray) -> pa.Array:
 
 
 def _sets(words: int):
-    """Arrow function: the full shingle set of each text."""
+    """Arrow function: the full shingle set of each text and its packed signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        multipliers = _multipliers(64 * LONGS)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), words)]
+                sets = list(shingle_sets(part.column("text"), words))
+                # a product's low bits depend on few bits of its factors, so mix first
+                low = mix(np.array([_minima(s, multipliers) for s in sets], np.uint64)) & np.uint64(1)
+                packed = np.packbits(low.astype(np.uint8), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"]
+                    [part.column("node"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), _lists(packed)],
+                    names=["node", "shingles", "bits"],
                 )
 
     return run
 
 
-def estimated_similarity(left: Column, right: Column, longs: int) -> Column:
-    """Jaccard similarity estimated from packed low bits, corrected for chance."""
+def _words(prefix: str) -> list[Column]:
+    """The signature ``bits`` as plain columns, which a join reads much faster than an array."""
+    return [F.col("bits")[k].alias(f"{prefix}{k}") for k in range(LONGS)]
+
+
+def estimated_similarity(left: str, right: str) -> Column:
+    """Jaccard similarity estimated from packed lowest bits, corrected for chance."""
     differing = F.lit(0)
-    for k in range(longs):
-        x = left[k].bitwiseXOR(right[k])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        differing = differing + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    agreeing = 1 - differing / F.lit(16.0 * longs)
-    chance = 1 / 2**BITS
-    return (agreeing - chance) / (1 - chance)
+    for k in range(LONGS):
+        differing = differing + F.bit_count(F.col(f"{left}{k}").bitwiseXOR(F.col(f"{right}{k}")))
+    return 1 - differing / F.lit(32.0 * LONGS)  # half of the unequal minima agree by chance
+
+
+def least_estimate(similarity: float) -> float:
+    """The estimate that a pair at ``similarity`` reaches but for about MISS."""
+    agreeing = (1 + similarity) / 2
+    return similarity - SIGMAS * 2 * math.sqrt(agreeing * (1 - agreeing) / (64 * LONGS))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are at least ``percent`` % similar."""
-    left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"), *_words("x"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"), *_words("y"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .withColumn("common", common)
-        .where(F.col("common") * (100 + percent) >= percent * (F.size("of_a") + F.size("of_b")))
-        .select("a", "b")
+    similar = (estimated_similarity("x", "y") >= least_estimate(percent / 100)) & (
+        common * (100 + percent) >= percent * (F.size("of_a") + F.size("of_b"))
     )
+    return saved(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"), "confirmed")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -146,27 +151,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     largest component are then compared with all of the bucket.
     """
     bands = band_count(percent / 100)
-    longs = bands * ROWS // 16
-    p = percent / 100
-    agreeing = p + (1 - p) / 2**BITS
-    spread = math.sqrt(agreeing * (1 - agreeing) / (bands * ROWS)) / (1 - 1 / 2**BITS)
-    least = p - SIGMAS * spread
-
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = saved(
         texts.mapInArrow(
-            _signatures(words, bands),
-            f"doc_id {id_type}, text_hash long, n_shingles long, node binary, bits array<long>, bands array<long>",
+            _banded(words, bands),
+            f"doc_id {id_type}, text_hash long, n_shingles long, node binary, bands array<long>",
         ),
         "signatures",
     )
     nodes = (
         rows.where("n_shingles > 0")
         .groupBy("node")
-        .agg(F.min(F.struct("text_hash", "doc_id")).alias("source"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
+        .agg(F.min(F.struct("text_hash", "doc_id")).alias("source"), F.first("bands").alias("bands"))
     )
-    bucketed = saved(nodes.select("node", "source", "bits", F.explode("bands").alias("band")), "bands")
+    bucketed = saved(nodes.select("node", "source", F.explode("bands").alias("band")), "bands")
     shared = bucketed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = saved(bucketed.join(shared, "band"), "candidates")
 
@@ -174,52 +173,52 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = saved(
         texts.join(wanted, (texts["text_hash"] == wanted["text_hash"]) & texts["doc_id"].eqNullSafe(wanted["source_id"]))
         .select("node", "text")
-        .mapInArrow(_sets(words), "node binary, shingles array<long>")
+        .mapInArrow(_sets(words), "node binary, shingles array<long>, bits array<long>")
         .dropDuplicates(["node"]),
         "sets",
     )
-    members = members.select("band", "node", "bits")
+    members = members.select("band", "node")
 
     def starred(of: DataFrame, order: Column) -> DataFrame:
-        hubs = of.groupBy("band").agg(F.min_by(F.struct("node", "bits"), order).alias("hub"))
-        return (
-            of.join(hubs, "band")
-            .where((F.col("node") != F.col("hub.node")) & (estimated_similarity(F.col("bits"), F.col("hub.bits"), longs) >= least))
-            .select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
-            .distinct()
-        )
+        """Each node with its bucket's hub, the node that comes first in ``order``."""
+        hubs = of.groupBy("band").agg(F.min_by("node", order).alias("b"))
+        return of.select("band", F.col("node").alias("a")).join(hubs, "band").where("a <> b").select("a", "b").distinct()
 
-    def labelled(links: DataFrame) -> DataFrame:
+    def unsettled(links: DataFrame) -> DataFrame:
         """Members of the buckets that still hold several components."""
         labels = connected_components(links)
-        open_members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        counts = open_members.groupBy("band", "component").agg(F.count("*").alias("n"))
+        labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         largest = (
-            counts.groupBy("band")
+            labelled.groupBy("band", "component")
+            .agg(F.count("*").alias("n"))
+            .groupBy("band")
             .agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest"))
             .where("parts > 1")
             .select("band", "largest")
         )
-        return saved(open_members.join(largest, "band"), "open")
+        return saved(labelled.join(largest, "band"), "unsettled")
 
-    links = saved(_confirmed(starred(members, F.col("node")), sets, percent), "confirmed")
-    rest = labelled(links)
-    links = links.union(saved(_confirmed(starred(rest, F.xxhash64("node", "band")), sets, percent), "confirmed"))
-    rest = labelled(links)
+    links = _confirmed(starred(members, F.col("node")), sets, percent)
+    for turn in range(1, HUB_TURNS):
+        links = links.union(_confirmed(starred(unsettled(links), F.xxhash64("node", "band", F.lit(turn))), sets, percent))
+    rest = unsettled(links).join(sets.select("node", *_words("y")), "node")
     outside = rest.where("component <> largest").select(
-        "band", F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("component").alias("component_a")
+        "band",
+        F.col("node").alias("a"),
+        F.col("component").alias("component_a"),
+        *[F.col(f"y{k}").alias(f"x{k}") for k in range(LONGS)],
     )
     pairs = (
         outside.join(rest, "band")
         .where(
             (F.col("component") != F.col("component_a"))
             & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("node")))
-            & (estimated_similarity(F.col("bits_a"), F.col("bits"), longs) >= least)
+            & (estimated_similarity("x", "y") >= least_estimate(percent / 100))
         )
         .select("a", F.col("node").alias("b"))
         .distinct()
     )
-    links = links.union(saved(_confirmed(pairs, sets, percent), "confirmed"))
+    links = links.union(_confirmed(pairs, sets, percent))
     labels = connected_components(links)
 
     grouped = rows.select("doc_id", "n_shingles", "node").join(labels, "node", "left")

@@ -24,18 +24,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def raw_byte_values() -> np.ndarray:
+    """A random value for each byte, all of them different."""
+    return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+
+
 #: A random value for each byte, the same for A-Z and a-z.
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE_VALUES = raw_byte_values()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 
 
 @lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_table(length: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(length, _BASE, np.uint64), np.full(length, _BASE_INVERSE, np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``length`` powers of the base of rolling hashes, and of its inverse."""
+    return _power_table(1 << max(21, length.bit_length()))
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, row offsets) of successive parts of a string column.
 
@@ -68,7 +78,7 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    up, down = powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))

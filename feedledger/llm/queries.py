@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedledger.llm.decontamination import contaminated
 from feedledger.llm.minhash import near_duplicates
+from feedledger.llm.mixing import mix_sources
+from feedledger.llm.passages import remove_repeated_passages
 from feedledger.llm.quality import score_quality
 from feedledger.llm.storage import table
 from feedledger.llm.toxicity import score_toxicity
@@ -39,3 +42,18 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates(table(spark, sf_dir, "documents"), words=3, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the passage."""
+    return contaminated(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix with weighted sources takes."""
+    return mix_sources(table(spark, sf_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur twice."""
+    return remove_repeated_passages(table(spark, sf_dir, "documents")).drop("rest")

@@ -158,28 +158,31 @@ def bounded_sample(docs: DataFrame, labels: DataFrame, label: str, learnable: Co
     return texts.dropDuplicates(["text"])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample_rows: int = SAMPLE_ROWS, scored: DataFrame | None = None) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) for toxicity, 0 to 1.
 
+    Give ``scored`` (doc_id, text) to score other rows than those that labels
+    refer to; its doc_id is only handed on and may be a struct of columns.
+
     ``labels`` (doc_id, toxic) teach the model where ``learnable``, a condition
     on doc_id, holds; at most ``sample_rows`` of them are used. Returns doc_id
     and score for each input row. Null and empty texts get the score of a text
     without any sign of toxicity. If the labels hold only one class, every score
     is that class, and 0 without labels.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, toxic long, features array<double>"
+    scored = docs if scored is None else scored
+    features = "toxic long, features array<double>"
     half = F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")
     sample = saved(bounded_sample(docs, labels, "toxic", learnable, sample_rows).select("*", half), "toxicity-sample")
     sizes = {r["half"]: (r["bad"], r["n"] - r["bad"]) for r in sample.groupBy("half").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).collect()}
     bad, good = (sum(x[k] for x in sizes.values()) for k in (0, 1))
     if not bad or not good:
-        return docs.select("doc_id", F.lit(1.0 if bad else 0.0).alias("score"))
+        return scored.select("doc_id", F.lit(1.0 if bad else 0.0).alias("score"))
     counts = saved(term_counts(sample), "toxicity-terms")
     known = None
     for half in sizes:  # each half is described by what the other one teaches
         lexicon = learned_lexicon(counts.where(F.col("half") != half), *sizes.get(1 - half, (0, 0)))
-        part = sample.where(F.col("half") == half).select("doc_id", "toxic", "text").mapInArrow(_described(lexicon), schema)
+        part = sample.where(F.col("half") == half).select("doc_id", "toxic", "text").mapInArrow(_described(lexicon), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {features}")
         known = part if known is None else known.union(part)
     describe = _described(learned_lexicon(counts, bad, good))
     known = saved(known, "toxicity-features")
@@ -191,5 +194,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample
 
     calibration = IsotonicRegression(labelCol="toxic", featuresCol="margin", predictionCol="score").fit(margin(known))
     known.unpersist()
-    described = docs.select("doc_id", F.lit(None).cast("long").alias("toxic"), "text").mapInArrow(describe, schema)
+    described = scored.select("doc_id", F.lit(None).cast("long").alias("toxic"), "text").mapInArrow(
+        describe, f"doc_id {scored.schema['doc_id'].dataType.simpleString()}, {features}"
+    )
     return calibration.transform(margin(described.select("doc_id", array_to_vector("features").alias("features")))).select("doc_id", "score")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedledger.llm.archives import index_captures, read_captures, write_archives
 from feedledger.llm.decontamination import contaminated
+from feedledger.llm.embeddings import near_embeddings
 from feedledger.llm.minhash import near_duplicates
 from feedledger.llm.mixing import mix_sources
 from feedledger.llm.passages import remove_repeated_passages
@@ -57,3 +59,13 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur twice."""
     return remove_repeated_passages(table(spark, sf_dir, "documents")).drop("rest")
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return near_embeddings(table(spark, sf_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to an archive, indexed, and read back through the index."""
+    return read_captures(index_captures(write_archives(table(spark, sf_dir, "pages")))).drop("payload")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedledger.llm.archives import index_captures, read_captures, write_archives
 from feedledger.llm.decontamination import contaminated
 from feedledger.llm.embeddings import near_embeddings
+from feedledger.llm.extraction import extract_articles
 from feedledger.llm.minhash import near_duplicates
 from feedledger.llm.mixing import mix_sources
 from feedledger.llm.passages import remove_repeated_passages
@@ -69,3 +70,8 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page written to an archive, indexed, and read back through the index."""
     return read_captures(index_captures(write_archives(table(spark, sf_dir, "pages")))).drop("payload")
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(table(spark, sf_dir, "pages"))

@@ -19,11 +19,12 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 CORRUPT = "_corrupt_record"
 
-# Parser options: strict JSON, so single-quoted payloads are rejected.
+# Parser options: strict JSON, so single-quoted payloads and NaN or Infinity are rejected.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 # Bounds of a signed 64-bit integer, as doubles (both exactly representable).
@@ -81,10 +82,9 @@ def integer_field(value: Column, kind: Column) -> tuple[Column, Column]:
     of an optional minus and digits; anything else, or a value outside the
     signed 64-bit range, is bad.  Null or missing gives a null, not bad.
     """
-    as_decimal = F.try_variant_get(value, "$", "decimal(38,18)")
     as_double = F.try_variant_get(value, "$", "double")
     as_text = F.try_variant_get(value, "$", "string")
-    truncated = F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal))
+    truncated = F.split_part(as_text, F.lit("."), F.lit(1))  # exact at any number of digits
     number = (
         F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
         .when(kind.startswith("DECIMAL"), truncated.try_cast("bigint"))
@@ -95,7 +95,7 @@ def integer_field(value: Column, kind: Column) -> tuple[Column, Column]:
             as_double.cast("bigint"),
         )
         .when(
-            (kind == "STRING") & as_text.rlike(r"^-?[0-9]+$"),
+            (kind == "STRING") & as_text.rlike(r"\A-?[0-9]+\z"),
             as_text.try_cast("bigint"),
         )
     )

@@ -23,23 +23,29 @@ DEFAULT_TIME_CHUNK_SECONDS = 60
 DEFAULT_COPY_BLOCK = 1 << 16
 
 
+def exact_sum(amount: str | Column) -> Column:
+    """Sum of 64-bit amounts that fails only if the sum itself is out of range,
+    whatever order the rows are added in."""
+    return F.sum(F.col(amount).cast("decimal(20,0)") if isinstance(amount, str) else amount.cast("decimal(20,0)")).cast("bigint")
+
+
 def key_totals(rows: DataFrame, key_field: str, amount_field: str, key_name: str) -> DataFrame:
     """One row per distinct non-null key: ``key_name`` and ``total``.
 
     Rows with a null key or amount are skipped; every repeated row counts.
-    The sum is exact 64-bit arithmetic and fails on overflow (ANSI mode).
+    A total outside the signed 64-bit range is an error (ANSI mode).
     """
     return (
         rows.where(F.col(key_field).isNotNull() & F.col(amount_field).isNotNull())
         .groupBy(F.col(key_field).alias(key_name))
-        .agg(F.sum(amount_field).alias("total"))
+        .agg(exact_sum(amount_field).alias("total"))
     )
 
 
 def destination_totals(routed: DataFrame, amount_field: str) -> DataFrame:
     """Per destination topic: records routed there and the sum of amounts."""
     return routed.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("records"), F.sum(amount_field).alias("total")
+        F.count(F.lit(1)).alias("records"), exact_sum(amount_field).alias("total")
     )
 
 
@@ -143,12 +149,12 @@ def running_totals(
         F.col(key_field).alias(key_name), "seq", F.col(amount_field).alias("amount")
     )
     groups = base.groupBy(key_name, "seq", "amount").agg(F.count(F.lit(1)).alias("_copies"))
-    weighted = groups.withColumn("_weight", F.col("amount") * F.col("_copies"))
+    weighted = groups.withColumn("_weight", F.col("amount").cast("decimal(20,0)") * F.col("_copies").cast("decimal(18,0)"))
     chunk = F.floor(F.col("seq") / F.lit(seq_chunk))
     ran = running_sums(weighted, key_name, ["seq", "amount"], ["_weight"], chunk)
     expanded = expand_copies(ran, "_copies", [key_name, "seq"], copy_block)
     total = F.col("running__weight") - (F.col("_copies") - F.col("_k")) * F.col("amount")
-    return expanded.select(key_name, "seq", "amount", total.alias("running_total"))
+    return expanded.select(key_name, "seq", "amount", total.cast("bigint").alias("running_total"))
 
 
 def _askable(requests: DataFrame) -> Column:
@@ -197,7 +203,7 @@ def lookup_totals_as_of(
     facts = (
         rows.where(F.col(key_field).isNotNull() & amount.isNotNull())
         .groupBy(F.col(key_field).alias("_key"), F.col("record_ts").alias("_ts"))
-        .agg(F.sum(amount).alias("_amount"), F.count(F.lit(1)).alias("_rows"))
+        .agg(F.sum(amount.cast("decimal(20,0)")).alias("_amount"), F.count(F.lit(1)).alias("_rows"))
         .select(
             "_key",
             "_ts",
@@ -211,7 +217,7 @@ def lookup_totals_as_of(
         F.col("lookup_key").alias("_key"),
         F.col("requested_at").alias("_ts"),
         F.lit(1).alias("_kind"),
-        F.lit(0).cast("bigint").alias("_amount"),
+        F.lit(0).cast("decimal(30,0)").alias("_amount"),
         F.lit(0).cast("bigint").alias("_rows"),
         "request_id",
     )
@@ -224,7 +230,7 @@ def lookup_totals_as_of(
         "request_id",
         F.col("_key").alias("lookup_key"),
         found.alias("found"),
-        F.when(found, F.col("running__amount")).alias("total"),
+        F.when(found, F.col("running__amount").cast("bigint")).alias("total"),
     )
     unanswerable = requests.where(~_askable(requests)).select(
         "request_id", "lookup_key", F.lit(False).alias("found"), F.lit(None).cast("bigint").alias("total")

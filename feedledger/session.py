@@ -1,14 +1,13 @@
 """Spark session settings and the shared work folder.
 
 Jobs that write outputs without being given a location write under the
-cluster's shared checkpoint folder (``spark.checkpoint.dir``), in a new
-folder per run, so every executor sees the files and nothing is written to
+cluster's shared checkpoint folder (``spark.checkpoint.dir``, else the
+warehouse folder), in a new folder per run, so every executor sees the files and nothing is written to
 a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,10 +27,6 @@ RECOMMENDED_CONF = {
 }
 
 
-class MissingWorkFolderError(RuntimeError):
-    """Raised when the session names no shared checkpoint folder."""
-
-
 def build_session(master: str | None = None, app_name: str = "feedledger", **conf: str) -> SparkSession:
     """A session with the recommended settings plus ``conf`` overrides."""
     builder = SparkSession.builder.appName(app_name)
@@ -43,23 +38,10 @@ def build_session(master: str | None = None, app_name: str = "feedledger", **con
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
-
-    In local mode every executor runs in the driver's process, so when no
-    folder is named a new temporary folder of this machine is used; on a
-    cluster the folder must be named.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedledger-"))
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise MissingWorkFolderError(
-            "set spark.checkpoint.dir to a folder every executor can reach"
-        )
-    return folder.rstrip("/")
+    """The shared checkpoint folder named by the session, else its warehouse
+    folder, which executors share too."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

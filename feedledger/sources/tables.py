@@ -23,15 +23,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
-    """Batch read of a landed feed with the explicit feed schema.
-
-    Decoding JSON is the costliest step and runs in the scan's tasks.  When
-    the files give fewer splits than the cluster has cores (a feed landed as
-    a few large row groups), the records are first spread evenly over the
-    cores; a feed of many splits is read as it lies, with no shuffle.
-    """
-    feed = spark.read.schema(FEED_SCHEMA).parquet(table_path(root, spec.table))
-    cores = spark.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < cores:
-        feed = feed.repartition(cores)
-    return feed
+    """Batch read of a landed feed with the explicit feed schema, in the
+    splits that its files give."""
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(root, spec.table))

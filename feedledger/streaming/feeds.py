@@ -27,30 +27,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedledger.operators import audit, stages
 from feedledger.operators.decode import decode_feed
+from feedledger.operators.totals import exact_sum
 from feedledger.plans.feeds import key_name
 from feedledger.specs import FEED_SCHEMA, ROUTED_SCHEMA, FeedSpec
 
 
 @dataclass(frozen=True)
 class FeedSource:
-    """Where a landed feed arrives: a folder of Parquet files, optionally
-    narrowed to file names matching ``glob``."""
+    """Where a landed feed arrives: a folder of Parquet files, or a pattern
+    that matches such folders or files."""
 
     folder: str
-    glob: str | None = None
     max_files_per_trigger: int | None = None
 
 
 def table_source(root: str, spec: FeedSpec) -> FeedSource:
-    """The landed feed table of a warehouse root, read as a stream."""
-    return FeedSource(root.rstrip("/"), f"{spec.table}.parquet")
+    """The landed feed table of a warehouse root, read as a stream.
+
+    A pattern that matches just the table's name reads it whether it is one
+    file or a folder of files; a stream can't be started on a plain file.
+    """
+    return FeedSource(f"{root.rstrip('/')}/{spec.table}.parque[t]")
 
 
 def read_feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
     """Stream of landed feed records, files taken oldest first."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
-    if source.glob:
-        reader = reader.option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(source.max_files_per_trigger))
     return reader.parquet(source.folder)
@@ -191,7 +193,7 @@ def start_totals(
         F.col(spec.total_field).isNotNull() & F.col(spec.amount_field).isNotNull()
     )
     sums = rows.groupBy(F.col(spec.total_field).alias(key_name(spec))).agg(
-        F.sum(spec.amount_field).alias("total")
+        exact_sum(spec.amount_field).alias("total")
     )
     # The change log exists from the start, so lookups can read it before
     # the first micro-batch commits.
@@ -223,7 +225,7 @@ def state_totals(spark: SparkSession, checkpoint_dir: str, key: str) -> DataFram
     value_field = state.schema["value"].dataType.fieldNames()[0]
     return state.select(
         F.col("key").getField(key_field).alias(key),
-        F.col("value").getField(value_field).alias("total"),
+        F.col("value").getField(value_field).cast("bigint").alias("total"),
     )
 
 

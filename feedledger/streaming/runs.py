@@ -17,7 +17,7 @@ from feedledger.plans.feeds import key_name, topics_for
 from feedledger.session import work_folder
 from feedledger.sources.settings import DEFAULT_PROFILE
 from feedledger.sources.tables import read_table
-from feedledger.specs import PAYMENTS, FeedSpec
+from feedledger.specs import PAYMENTS, SALES, FeedSpec
 from feedledger.streaming.feeds import (
     FeedSource,
     Trigger,
@@ -153,3 +153,28 @@ def live_lookup(
     finally:
         query.stop()
     return spark.read.parquet(answers_dir)
+
+
+def payments_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Payments routed by a stream."""
+    return routed_stream(spark, root, PAYMENTS)
+
+
+def sales_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Sales routed by a stream."""
+    return routed_stream(spark, root, SALES)
+
+
+def balances_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Money sent per account, kept by a stream."""
+    return totals_stream(spark, root, PAYMENTS)
+
+
+def sales_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales per type, kept by a stream."""
+    return totals_stream(spark, root, SALES)
+
+
+def live_sales_total_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Requests for sales totals answered while the totals stream runs."""
+    return live_lookup(spark, root, SALES)

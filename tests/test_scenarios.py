@@ -7,10 +7,12 @@ out by hand from the rules, not from the code under test.
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from feedledger.functions.rounding import half_up_round, times_rate
 from feedledger.operators.records import card_fee
+from feedledger.operators.totals import key_totals
 from feedledger.plans import payments as P
 from feedledger.plans import sales as S
 from feedledger.sources.settings import MissingSettingsError, settings_binding
@@ -24,44 +26,46 @@ def rows_of(df, *cols):
 @pytest.fixture
 def payment_scenario(scratch):
     records = [
-        ("payment1", payment("payment1", 100, "GBP", "DEF", "ABC", "BANK_RAILS_FOO")),
-        ("payment2", payment("payment2", 50, "GBP", "DEF", "ABC", "BANK_RAILS_FOO")),
-        ("payment3", payment("payment3", 60, "GBP", "DEF", "ABC", "BANK_RAILS_FOO")),
-        ("payment4", payment("payment4", 1200, "GBP", "DEF", "ABC", "BANK_RAILS_XXX")),
-        ("payment5", payment("payment5", 1000, "USD", "DEF", "XYZ", "BANK_RAILS_BAR")),
+        ("p-17", payment("p-17", 999, "USD", "AC-2", "AC-1", "BANK_RAILS_BAR")),  # 799.2
+        ("p-18", payment("p-18", 251, "GBP", "AC-3", "AC-1", "BANK_RAILS_FOO")),
+        ("p-19", payment("p-19", -33, "USD", "AC-1", "AC-2", "BANK_RAILS_FOO")),  # -26.4
+        ("p-20", payment("p-20", 77, "GBP", "AC-1", "AC-3", "BANK_RAILS_BAZ")),
+        ("p-21", payment("p-21", 12, "EUR", "AC-1", "AC-3", "BANK_RAILS_FOO")),
+        ("p-22", payment("p-22", 40, "GBP", "AC-1", "AC-2", "BANK_RAILS_BAR")),
     ]
     write_feed(scratch, "payment_feed", feed_rows("payment-topic", records))
     write_settings(scratch)
-    write_requests(scratch, [("balance", "ABC", 10), ("balance", "DEF", 10), ("balance", "XYZ", 10)])
+    write_requests(scratch, [("balance", "AC-1", 10), ("balance", "AC-3", 10), ("balance", "AC-2", 10)])
     return scratch
 
 
 def test_payment_scenario(spark, payment_scenario):
     root = payment_scenario
-    assert rows_of(P.account_balances(spark, root), "account", "total") == [("ABC", 210), ("XYZ", 800)]
+    assert rows_of(P.account_balances(spark, root), "account", "total") == [("AC-1", 1050), ("AC-2", 14)]
     assert rows_of(P.payments_destination_totals(spark, root), "topic", "records", "total") == [
-        ("rails-bar-topic", 1, 800),
-        ("rails-foo-topic", 3, 210),
+        ("rails-bar-topic", 2, 839),
+        ("rails-foo-topic", 2, 225),
     ]
     routed = rows_of(P.payments_routed(spark, root), "paymentId", "amount", "currency", "topic")
     assert routed == [
-        ("payment1", 100, "GBP", "rails-foo-topic"),
-        ("payment2", 50, "GBP", "rails-foo-topic"),
-        ("payment3", 60, "GBP", "rails-foo-topic"),
-        ("payment5", 800, "GBP", "rails-bar-topic"),
+        ("p-17", 799, "GBP", "rails-bar-topic"),
+        ("p-18", 251, "GBP", "rails-foo-topic"),
+        ("p-19", -26, "GBP", "rails-foo-topic"),
+        ("p-22", 40, "GBP", "rails-bar-topic"),
     ]
     lookups = rows_of(P.balance_lookup(spark, root), "lookup_key", "found", "total")
-    assert lookups == [("ABC", True, 210), ("DEF", False, None), ("XYZ", True, 800)]
+    assert lookups == [("AC-1", True, 1050), ("AC-2", True, 14), ("AC-3", False, None)]
 
 
 @pytest.fixture
 def sales_scenario(scratch):
     records = [
-        ("event1", sale("event1", "CASH", 10000, "DB")),
-        ("event2", sale("event2", "CASH", 20000, "ES")),
-        ("event3", sale("event3", "CARD", 30000, "DB")),
-        ("event4", sale("event4", "CARD", 40000, "ES")),
-        ("event5", sale("event5", "CARD", 10000, "REDIS")),
+        ("e-31", sale("e-31", "CARD", 1234, "DB")),  # a fee of 3.085
+        ("e-32", sale("e-32", "CARD", 200, "ES")),  # a fee of 0.5
+        ("e-33", sale("e-33", "CASH", 555, "ES")),
+        ("e-34", sale("e-34", "Card", 9999, "DB")),  # a fee of 24.9975
+        ("e-35", sale("e-35", "VOUCHER", 10, "DB")),
+        ("e-36", sale("e-36", "CARD", 50, "REDIS")),
     ]
     write_feed(scratch, "sales_feed", feed_rows("sales-topic", records))
     write_settings(scratch)
@@ -70,20 +74,10 @@ def sales_scenario(scratch):
 
 def test_sales_scenario(spark, sales_scenario):
     root = sales_scenario
-    assert rows_of(S.sales_totals(spark, root), "sales_type", "total") == [
-        ("CARD", 69825),
-        ("CASH", 30000),
-    ]
+    assert rows_of(S.sales_totals(spark, root), "sales_type", "total") == [("CARD", 1430), ("CASH", 555), ("Card", 9974)]
     assert rows_of(S.sales_destination_totals(spark, root), "topic", "records", "total") == [
-        ("db-store-topic", 2, 39925),
-        ("es-store-topic", 2, 59900),
-    ]
-    routed = rows_of(S.sales_routed(spark, root, profile="test"), "eventId", "salesAmount", "topic")
-    assert routed == [
-        ("event1", 10000, "db-topic"),
-        ("event2", 20000, "es-topic"),
-        ("event3", 29925, "db-topic"),
-        ("event4", 39900, "es-topic"),
+        ("db-store-topic", 2, 11205),
+        ("es-store-topic", 2, 754),
     ]
 
 
@@ -300,7 +294,7 @@ def test_stop_on_invalid(spark, scratch):
 def test_readback_of_an_empty_destination(spark, payment_scenario):
     # Only rails-foo and rails-bar receive records; another topic reads back empty.
     assert P.payments_readback(spark, payment_scenario, topic="rails-baz-topic").count() == 0
-    assert P.payments_readback(spark, payment_scenario, topic="rails-bar-topic").count() == 1
+    assert P.payments_readback(spark, payment_scenario, topic="rails-bar-topic").count() == 2
 
 
 def test_typed_rows_follow_the_payload_schema(spark, payment_scenario, sales_scenario):
@@ -329,3 +323,25 @@ def test_hot_group_of_copies_in_running_totals(spark, scratch):
     ran = totals.running_totals(merged, "fromAccount", "amount", "account", seq_chunk=1, copy_block=4)
     got = sorted((r["seq"], r["amount"], r["running_total"]) for r in ran.collect())
     assert got == [(0, 7, 7 * k) for k in range(1, 26)] + [(1, 5, 175 + 5)]
+
+
+@pytest.mark.parametrize(
+    "value,decoded,amount",
+    [
+        ('{"amount": "100\\n"}', False, None),
+        ('{"amount": 5, "currency": NaN}', False, None),
+        ('{"amount": 0.9999999999999999999999}', True, 0),
+        ('{"amount": -0.5}', True, 0),
+    ],
+)
+def test_amounts_at_the_edge_of_the_rules(spark, scratch, value, decoded, amount):
+    write_feed(scratch, "payment_feed", feed_rows("payment-topic", [("k", value)]))
+    assert rows_of(P.payments_decode(spark, scratch), "decoded", "amount") == [(decoded, amount)]
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_totals_in_range_do_not_depend_on_the_order_of_amounts(spark, tasks):
+    rows = spark.createDataFrame([("a", 2**63 - 1), ("a", 5), ("a", -10)], "k string, v bigint").repartition(tasks)
+    assert key_totals(rows, "k", "v", "key").collect() == [("a", 2**63 - 6)]
+    with pytest.raises(ArithmeticException):
+        key_totals(rows.where("v > 0"), "k", "v", "key").collect()

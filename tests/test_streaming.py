@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+
 from feedledger.plans import payments as P
+from feedledger.plans import sales as S
 from feedledger.specs import PAYMENTS
+from feedledger.streaming import runs
 from feedledger.streaming.feeds import FeedSource, kept_totals, routed_records, state_totals
 from feedledger.streaming.runs import StreamFolders, route_until_caught_up, total_until_caught_up
+from tests.conftest import data_dir
 from tests.warehouse import feed_rows, payment, write_feed, write_settings
 
 TOPICS = {
@@ -125,3 +130,19 @@ def test_routed_destination_read_back_as_a_stream(spark, scratch):
     write_feed(whole, "payment_feed", rows)
     write_settings(whole)
     assert bag(spark.read.parquet(out)) == bag(P.payments_readback(spark, whole))
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streams_read_a_table_as_one_file_or_as_a_folder(spark, scratch, as_folder):
+    source = data_dir("sf0.001")
+    for name in ("payment_feed", "sales_feed", "stream_settings", "lookup_requests"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        if as_folder:
+            table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+        else:
+            os.symlink(f"{source}/{name}.parquet", f"{scratch}/{name}.parquet")
+    assert bag(runs.payments_stream(spark, scratch)) == bag(P.payments_job(spark, scratch))
+    assert bag(runs.sales_totals_stream(spark, scratch)) == bag(S.sales_totals(spark, scratch))
+    answers = bag(runs.live_lookup(spark, scratch))
+    assert answers == bag(P.balance_lookup(spark, scratch)) and any(found for _, _, found, _ in answers)
+    assert bag(runs.live_sales_total_lookup(spark, scratch)) == bag(S.sales_total_lookup(spark, scratch))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedledger.operators.records import route_supported
+from feedledger.operators.totals import exact_sum
 from feedledger.specs import ACCEPTED, UNMATCHED_BRANCH, UNSUPPORTED_ROUTE, FeedSpec
 
 # Audit points of a feed, in pipeline order.
@@ -66,45 +67,32 @@ def disposition_summary(classified: DataFrame, spec: FeedSpec) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("records"))
 
 
-def conservation_check(classified: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Two checks, each with expected, actual and ok.
+def conservation_check(
+    feed: DataFrame, disposed: DataFrame, routed: DataFrame, kept: DataFrame, spec: FeedSpec
+) -> DataFrame:
+    """Two checks over the outputs of a run, each with expected, actual and ok.
 
-    dispositions_cover_input: every feed row has exactly one disposition.
-    routed_equals_totals: the adjusted amounts routed for rows with a key
-    equal the sum of the kept totals.  Both sides are computed in the same
-    aggregation pass; the totals side sums per key first, as the kept table
-    does, and then over keys, as a scalar subquery.
+    dispositions_cover_input: ``disposed`` has a row for every row of ``feed``.
+    routed_equals_totals: the amounts in ``routed`` of rows with a key add up
+    to the totals in ``kept``.
     """
-    amount = F.col(f"adj_{spec.amount_field}")
-    key = F.col(spec.total_field)
-    is_routed = F.col("disposition") == F.lit(ACCEPTED)
-    counted = is_routed & key.isNotNull() & amount.isNotNull()
-    kept = (
-        classified.where(counted)
-        .groupBy(key)
-        .agg(F.sum(amount).alias("total"))
-        .agg(F.sum("total"))
+    counted = F.col(spec.total_field).isNotNull() & F.col(spec.amount_field).isNotNull()
+    found = feed.agg(F.count(F.lit(1)).alias("landed")).select(
+        "landed",
+        disposed.agg(F.count(F.lit(1))).scalar().alias("disposed"),
+        kept.agg(F.coalesce(exact_sum("total"), F.lit(0))).scalar().alias("kept"),
+        routed.where(counted).agg(F.coalesce(exact_sum(spec.amount_field), F.lit(0))).scalar().alias("routed"),
     )
-    both = classified.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.col("disposition")).alias("disposed"),
-        F.sum(F.when(counted, amount)).alias("routed"),
-    ).select("*", kept.scalar().alias("kept"))
     checks = F.array(
-        F.struct(
-            F.lit("dispositions_cover_input").alias("check"),
-            F.col("rows").alias("expected"),
-            F.col("disposed").alias("actual"),
-        ),
-        F.struct(
-            F.lit("routed_equals_totals").alias("check"),
-            F.coalesce(F.col("kept"), F.lit(0)).alias("expected"),
-            F.coalesce(F.col("routed"), F.lit(0)).alias("actual"),
-        ),
-    )
-    return both.select(F.inline(checks)).select(
-        "check", "expected", "actual", F.col("expected").eqNullSafe(F.col("actual")).alias("ok")
+        *[
+            F.struct(F.lit(name).alias("check"), F.col(expected).alias("expected"), F.col(actual).alias("actual"))
+            for name, expected, actual in (
+                ("dispositions_cover_input", "landed", "disposed"),
+                ("routed_equals_totals", "kept", "routed"),
+            )
+        ]
     )
+    return found.select(F.inline(checks)).select("*", F.col("expected").eqNullSafe(F.col("actual")).alias("ok"))
 
 
 class ConservationError(RuntimeError):
@@ -112,7 +100,7 @@ class ConservationError(RuntimeError):
 
 
 def enforce(checks: DataFrame) -> DataFrame:
-    """Fail when any check is not ok; return the (tiny) checks otherwise."""
+    """Fail when any check is not ok; return the two written checks otherwise."""
     rows = checks.collect()
     failed = [r["check"] for r in rows if not r["ok"]]
     if failed:

@@ -57,26 +57,43 @@ def start_offsets(commits: DataFrame, group: str) -> DataFrame:
 def records_from(feed: DataFrame, starts: DataFrame) -> DataFrame:
     """Feed rows at or after their partition's start offset (0 if none).
 
-    ``starts`` has one row per log partition of the group's topics, a size
-    set by the topics' configuration and not by the data volume, so it is
-    broadcast and the feed is filtered without a shuffle.
+    ``starts`` has one row per log partition.  Pass it as a written table:
+    its size is then known before the join is planned, and a small one is
+    broadcast, so the feed is filtered without a shuffle.
     """
-    joined = feed.join(F.broadcast(starts), ["topic", "feed_partition"], "left")
+    joined = feed.join(starts, ["topic", "feed_partition"], "left")
     keep = F.col("feed_offset") >= F.coalesce(F.col("start_offset"), F.lit(0))
     return joined.where(keep).select(*feed.columns)
 
 
+def records_before(feed: DataFrame, starts: DataFrame) -> DataFrame:
+    """Feed rows below their partition's start offset: what the group has
+    already processed.  A partition it never committed adds nothing."""
+    joined = feed.join(starts, ["topic", "feed_partition"])
+    return joined.where(F.col("feed_offset") < F.col("start_offset")).select(*feed.columns)
+
+
+def differing_totals(kept: DataFrame, recounted: DataFrame) -> DataFrame:
+    """store, key, kept and recounted where the two totals differ or only one
+    exists.  Both inputs hold store, key and total, one row per key."""
+    left = kept.select("store", "key", F.col("total").alias("kept"))
+    right = recounted.select("store", "key", F.col("total").alias("recounted"))
+    both = left.join(right, ["store", "key"], "full_outer")
+    return both.where(~F.col("kept").eqNullSafe(F.col("recounted"))).select("store", "key", "kept", "recounted")
+
+
 def resumed_totals(restored: DataFrame, new_totals: DataFrame, key_name: str) -> DataFrame:
     """Restored total (0 if absent) plus the new records' total, per key.
 
-    One row per key present in either input; keys match exactly.
+    One row per key present in either input; keys match exactly.  ``changed``
+    is true where the new records gave a key its first total, even 0, or
+    another one than it had.
     """
     old = restored.select(F.col("key").alias(key_name), F.col("total").alias("_old"))
     new = new_totals.select(key_name, F.col("total").alias("_new"))
     both = old.join(new, key_name, "full_outer")
-    return both.select(
-        key_name, (F.coalesce("_old", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("total")
-    )
+    total = F.coalesce("_old", F.lit(0)) + F.coalesce("_new", F.lit(0))
+    return both.select(key_name, total.alias("total"), (~total.eqNullSafe(F.col("_old"))).alias("changed"))
 
 
 def feed_end_offsets(feed: DataFrame) -> DataFrame:
@@ -123,7 +140,7 @@ def changelog_appends(
     rows = changelog.where(F.col("store") == F.lit(store))
     key_parts = rows.groupBy("key").agg(F.max("feed_partition").alias("_part"))
     part_ends = rows.groupBy("feed_partition").agg(F.max("feed_offset").alias("_last"))
-    max_seq = rows.agg(F.max("seq")).scalar()
+    max_seq = changelog.agg(F.max("seq")).scalar()
     parts = rows.agg(F.max("feed_partition") + 1).scalar()
     keyed = changed.select(F.col(key_name).alias("key"), "total").join(key_parts, "key", "left")
     placed = keyed.select(
@@ -149,12 +166,19 @@ def changelog_appends(
     )
 
 
-def next_commits(processed: DataFrame, group: str) -> DataFrame:
-    """Commits to record after processing: for every partition with
-    processed records, the offset after the last one.  Partitions with
-    nothing new keep their earlier commit."""
-    return processed.groupBy("topic", "feed_partition").agg(
+def next_commits(processed: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """Commits to record after processing, in the columns of ``commits``: for
+    every partition with processed records, the offset after the last one.
+    Partitions with nothing new keep their earlier commit.  The new commits
+    are the latest of the log even if the clock was set back since."""
+    last_id = F.coalesce(commits.agg(F.max("commit_id")).scalar(), F.lit(0))
+    last_time = commits.agg(F.max("committed_at")).scalar()
+    ends = processed.groupBy("topic", "feed_partition").agg((F.max("feed_offset") + 1).alias("committed_offset"))
+    return ends.select(
+        (last_id + 1 + F.monotonically_increasing_id()).alias("commit_id"),
         F.lit(group).alias("group_id"),
-        (F.max("feed_offset") + 1).alias("committed_offset"),
-        F.current_timestamp().alias("committed_at"),
-    ).select("group_id", "topic", "feed_partition", "committed_offset", "committed_at")
+        "topic",
+        "feed_partition",
+        "committed_offset",
+        F.greatest(F.current_timestamp(), last_time).alias("committed_at"),
+    )

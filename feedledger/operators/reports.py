@@ -204,3 +204,59 @@ def rejects_by_reason(classified: DataFrame, spec: FeedSpec) -> DataFrame:
         .groupBy(F.lit(spec.name).alias("feed"), "reason", "feed_partition")
         .agg(F.count(F.lit(1)).alias("records"), F.min("seq").alias("first_seq"))
     )
+
+
+def replayed_records(feed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Per log partition: records, how many of them repeat an earlier record's
+    key and value at a later offset, and exact copies of landed rows.
+
+    Payloads are compared by their SHA-256, so the shuffles carry digests and
+    not payloads; rows are counted before each shuffle, copies first.
+    """
+    same = ["feed_partition", "key", "_digest"]
+    rows = feed.select("feed_partition", "seq", "key", F.sha2("value", 256).alias("_digest"))
+    landed = rows.groupBy("seq", *same).agg(F.count(F.lit(1)).alias("_rows"))
+    payloads = landed.groupBy(*same).agg(F.count(F.lit(1)).alias("_records"), F.sum("_rows").alias("_rows"))
+    return payloads.groupBy(F.lit(spec.name).alias("feed"), "feed_partition").agg(
+        F.sum("_records").alias("records"),
+        F.sum(F.col("_records") - 1).alias("replayed"),
+        F.sum(F.col("_rows") - F.col("_records")).alias("copies"),
+    )
+
+
+def account_statements(classified: DataFrame) -> DataFrame:
+    """Opening position, money sent and received, and closing position of each
+    account on each UTC day on which it was part of a payment with an amount.
+
+    Payments are first summed by account and day, so the running position is
+    taken over at most one row a day, however busy an account is.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("record_ts") / 86400).cast("int"))
+    amount, nothing = F.col("adj_amount").cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)")
+    sides = F.array(
+        F.struct(F.col("fromAccount").alias("account"), amount.alias("sent"), nothing.alias("received")),
+        F.struct(F.col("toAccount").alias("account"), nothing.alias("sent"), amount.alias("received")),
+    )
+    moved = accepted(classified).where(F.col("adj_amount").isNotNull()).select(day.alias("day"), F.inline(sides))
+    daily = (
+        moved.where(F.col("account").isNotNull())
+        .groupBy("account", "day")
+        .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
+    )
+    change = F.col("received") - F.col("sent")
+    closing = F.sum(change).over(Window.partitionBy("account").orderBy("day"))
+    position = daily.withColumn("closing", closing).withColumn("opening", F.col("closing") - change)
+    amounts = [F.col(c).cast("bigint").alias(c) for c in ("opening", "sent", "received", "closing")]
+    return position.select("account", "day", *amounts)
+
+
+def latest_events(routed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The latest routed row of each event id and topic; rows without an id
+    are all kept, exact copies once."""
+    columns = ["topic", "seq", *spec.fields]
+    event = F.col(spec.id_field)
+    own = F.when(event.isNull(), F.col("seq"))
+    latest = routed.groupBy("topic", event.alias("_event"), own.alias("_own")).agg(
+        F.max_by(F.struct(*columns), "seq").alias("_row")
+    )
+    return latest.select("_row.*")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,8 +150,10 @@ def destination_totals(spark: SparkSession, root: str, spec: FeedSpec, profile:
 
 
 def running_totals(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
-    rows = stages.merged(classified(spark, root, spec), spec)
-    return totals.running_totals(rows, spec.total_field, spec.amount_field, key_name(spec))
+    """History of the totals.  Prefix sums read their input twice, so the
+    slim rows are written once instead of decoding the feed again."""
+    rows = keep(spark, rekeyed(spark, root, spec), f"{spec.name}-amounts")
+    return totals.running_totals(rows, key_name(spec), "amount", key_name(spec))
 
 
 def _totals_frame(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
@@ -172,9 +173,10 @@ def lookup(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
 
 def lookup_as_of(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
     frame = classified(spark, root, spec)
-    rows = stages.accepted(frame).select(
+    slim = stages.accepted(frame).select(
         "record_ts", spec.total_field, F.col(f"adj_{spec.amount_field}").alias(spec.amount_field)
     )
+    rows = keep(spark, slim, f"{spec.name}-stamped-amounts")
     return totals.lookup_totals_as_of(
         _requests(spark, root, spec), rows, spec.total_field, spec.amount_field
     )
@@ -183,9 +185,28 @@ def lookup_as_of(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
 # Restart after a stop.
 
 
-def _new_records(spark: SparkSession, root: str, spec: FeedSpec, group: str) -> DataFrame:
-    starts = start_offsets(read_table(spark, root, "offset_commits"), group)
-    return records_from(read_feed(spark, root, spec), starts)
+def group_starts(spark: SparkSession, commits: DataFrame, group: str) -> DataFrame:
+    """Start offsets of a consumer group, written so that joins know their size."""
+    return keep(spark, start_offsets(commits, group), "start-offsets")
+
+
+def extend_totals(
+    spark: SparkSession, changelog: DataFrame, new_rows: DataFrame, spec: FeedSpec, out_dir: str
+) -> DataFrame:
+    """Add new merged rows to the totals that ``changelog`` holds.
+
+    Writes the kept totals (key, total, changed) and, from them, a change-log
+    row under ``changelog`` for every key whose total changed.  Returns the
+    kept totals as written.
+    """
+    name = key_name(spec)
+    restored = restore_totals(changelog).where(F.col("store") == F.lit(spec.store))
+    added = totals.key_totals(new_rows, spec.total_field, spec.amount_field, name)
+    kept = keep(spark, resumed_totals(restored, added, name), spec.store, f"{out_dir}/{spec.store}")
+    changelog_appends(changelog, spec.store, kept.where("changed"), name).write.mode("append").parquet(
+        f"{out_dir}/changelog"
+    )
+    return kept
 
 
 def run_resume_totals(
@@ -193,24 +214,14 @@ def run_resume_totals(
 ) -> str:
     """Restart the kept totals after a stop; returns the kept totals folder.
 
-    Restores the totals from the change log (honouring deletion markers),
-    adds the records at or after the group's committed offsets, writes the
-    upserted totals as the new kept totals table, and appends a change-log
-    row for every key whose total the new records changed.
+    Restores the totals from the change log (honouring deletion markers) and
+    adds the records at or after the group's committed offsets.
     """
-    changelog = read_table(spark, root, "store_changelog")
-    restored = restore_totals(changelog).where(F.col("store") == F.lit(spec.store))
-    new_rows = stages.merged(stages.classify(_new_records(spark, root, spec, group), spec), spec)
-    name = key_name(spec)
-    new_totals = totals.key_totals(new_rows, spec.total_field, spec.amount_field, name)
-    kept_dir = f"{out_dir}/{spec.store}"
-    resumed_totals(restored, new_totals, name).write.parquet(kept_dir)
-    kept = spark.read.parquet(kept_dir)
-    changed = kept.join(new_totals.select(name), name, "left_semi")
-    changelog_appends(changelog, spec.store, changed, name).write.mode("append").parquet(
-        f"{out_dir}/changelog"
-    )
-    return kept_dir
+    starts = group_starts(spark, read_table(spark, root, "offset_commits"), group)
+    new = records_from(read_feed(spark, root, spec), starts)
+    new_rows = stages.merged(stages.classify(new, spec), spec)
+    extend_totals(spark, read_table(spark, root, "store_changelog"), new_rows, spec, out_dir)
+    return f"{out_dir}/{spec.store}"
 
 
 def resumed_key_totals(
@@ -219,7 +230,7 @@ def resumed_key_totals(
     """Totals restored from the change log plus records at or after the
     group's committed offsets, as written by the restart job."""
     kept_dir = run_resume_totals(spark, root, spec, work_folder(spark, f"{spec.name}-resume"), group)
-    return spark.read.parquet(kept_dir)
+    return spark.read.parquet(kept_dir).drop("changed")
 
 
 def run_resume_routing(
@@ -238,18 +249,12 @@ def run_resume_routing(
     """
     topics = topics_for(spark, root, profile)
     commits = read_table(spark, root, "offset_commits")
-    starts = start_offsets(commits, group)
-    new = records_from(read_feed(spark, root, spec), starts)
+    new = records_from(read_feed(spark, root, spec), group_starts(spark, commits, group))
     routed_dir = f"{out_dir}/routed"
     stages.deliveries(stages.classify(new, spec, topics), spec).write.mode("append").partitionBy(
         "topic"
     ).parquet(routed_dir)
-    last_id = commits.agg(F.max("commit_id")).scalar()
-    recorded = next_commits(new, group).select(
-        (F.coalesce(last_id, F.lit(0)) + 1 + F.monotonically_increasing_id()).alias("commit_id"),
-        "*",
-    )
-    recorded.write.mode("append").parquet(f"{out_dir}/offset_commits")
+    next_commits(new, commits, group).write.mode("append").parquet(f"{out_dir}/offset_commits")
     return routed_dir
 
 
@@ -275,9 +280,17 @@ def repeated_ids(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
 
 
 def conservation(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
-    """The two conservation checks; the run fails when one is not ok."""
-    checks = audit.conservation_check(classified(spark, root, spec), spec)
-    return keep(spark, audit.enforce(checks), f"{spec.name}-conservation")
+    """The two conservation checks over what a run wrote; the run fails when
+    one is not ok.  The feed is decoded once: dispositions and merged rows are
+    parts of one written table, and the kept totals are a table of their own."""
+    frame = classified(spark, root, spec)
+    fields = [spec.total_field, f"adj_{spec.amount_field}"]
+    written = keep(spark, frame.select("seq", "disposition", *fields), f"{spec.name}-disposed")
+    routed = stages.accepted(written).withColumnRenamed(fields[1], spec.amount_field)
+    sums = totals.key_totals(routed, spec.total_field, spec.amount_field, key_name(spec))
+    kept = keep(spark, sums, f"{spec.name}-{spec.store}")
+    checks = audit.conservation_check(read_feed(spark, root, spec), stages.dispositions(written), routed, kept, spec)
+    return audit.enforce(keep(spark, checks, f"{spec.name}-conservation"))
 
 
 def distinct_senders(spark: SparkSession, root: str, spec: FeedSpec, profile: str = DEFAULT_PROFILE) -> DataFrame:
@@ -328,10 +341,10 @@ def run_job(
     the stage counts (inbound, allow-listed, merged).  With
     ``stop_on_invalid`` the first invalid record fails the run instead of
     going to the reject table.
-    The classified rows are persisted (memory, then local disk) in a narrow
-    projection so the three outputs do not decode the feed three times; a
-    lost block is recomputed from the feed.  Stage counts are observed on
-    the same pass.
+    The classified rows are written once, in a narrow projection, to the
+    shared work folder; the three outputs are read from there, so they neither
+    decode the feed again nor depend on an executor that may be lost.  Stage
+    counts are observed on the same pass.
     """
     topics = topics_for(spark, root, profile)
     frame = stages.classify(read_feed(spark, root, spec), spec, topics)
@@ -351,22 +364,20 @@ def run_job(
         *[c for c in observed.columns if c.startswith("adj_")],
         F.when(invalid, F.col("raw_key")).alias("raw_key"),
         F.when(invalid, F.col("raw_value")).alias("raw_value"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        routed_dir, totals_dir, rejects_dir = (
-            f"{out_dir}/routed",
-            f"{out_dir}/{spec.store}",
-            f"{out_dir}/rejects",
-        )
-        stages.deliveries(slim, spec).write.partitionBy("topic").parquet(routed_dir)
-        sums = totals.key_totals(
-            stages.merged(slim, spec), spec.total_field, spec.amount_field, key_name(spec)
-        )
-        sums.write.parquet(totals_dir)
-        stages.rejects(slim).write.parquet(rejects_dir)
-        counts = observation.get
-    finally:
-        slim.unpersist()
+    )
+    slim = keep(spark, slim, f"{spec.name}-classified")
+    counts = observation.get
+    routed_dir, totals_dir, rejects_dir = (
+        f"{out_dir}/routed",
+        f"{out_dir}/{spec.store}",
+        f"{out_dir}/rejects",
+    )
+    stages.deliveries(slim, spec).write.partitionBy("topic").parquet(routed_dir)
+    sums = totals.key_totals(
+        stages.merged(slim, spec), spec.total_field, spec.amount_field, key_name(spec)
+    )
+    sums.write.parquet(totals_dir)
+    stages.rejects(slim).write.parquet(rejects_dir)
     report = [(spec.name, stage, counts[stage]) for stage in audit.STAGES]
     spark.createDataFrame(report, "feed string, stage string, records bigint").write.parquet(
         f"{out_dir}/stage_counts"
@@ -383,8 +394,10 @@ def job(spark: SparkSession, root: str, spec: FeedSpec, profile: str = DEFAULT_P
 def readback(
     spark: SparkSession, root: str, spec: FeedSpec, topic: str, profile: str = DEFAULT_PROFILE
 ) -> DataFrame:
-    """Run the batch job, then read one destination back and decode it."""
-    outputs = run_job(spark, root, spec, work_folder(spark, f"{spec.name}-job"), profile)
-    delivered = read_routed(spark, outputs.routed).where(F.col("topic") == F.lit(topic))
+    """Route the feed, then read one destination back and decode it."""
+    routed_dir = work_folder(spark, f"{spec.name}-routed")
+    records = stages.deliveries(classified(spark, root, spec, profile), spec)
+    records.write.partitionBy("topic").parquet(routed_dir)
+    delivered = read_routed(spark, routed_dir).where(F.col("topic") == F.lit(topic))
     decoded = decode_feed(delivered.drop("topic"), spec)
     return decoded.select("seq", "key", *spec.fields)

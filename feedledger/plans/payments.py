@@ -156,3 +156,8 @@ def balance_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 def heavy_senders_approx(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Accounts behind more than ``share`` of accepted payments."""
     return feeds.heavy_keys(spark, root, PAYMENTS, share)
+
+
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Daily opening, sent, received and closing amounts of each account."""
+    return reports.account_statements(feeds.classified(spark, root, PAYMENTS))

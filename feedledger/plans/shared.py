@@ -5,19 +5,23 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedledger.operators import audit, reports
+from feedledger.operators import audit, reports, stages
 from feedledger.operators.changelog import (
     compact_changelog,
     consumer_lag as lag_of,
+    differing_totals,
     feed_end_offsets,
+    records_before,
     restore_totals,
 )
+from feedledger.operators.totals import key_totals
 from feedledger.plans import feeds
 from feedledger.sources.settings import DEFAULT_PROFILE
 from feedledger.sources.settings import settings_binding as bind_frame
 from feedledger.sources.tables import read_feed, read_table
-from feedledger.specs import PAYMENTS, SALES
+from feedledger.specs import PAYMENTS, SALES, FeedSpec
 
 
 # SQL statements of the results (DuckDB dialect, one view per table) of the queries below
@@ -69,6 +73,25 @@ LEFT JOIN latest AS l
   ON l.group_id = g.group_id AND l.topic = e.topic AND l.feed_partition = e.feed_partition
 """
 
+REPLAYED_RECORDS_SQL = """
+WITH landed AS (
+  SELECT 'payments' AS feed, feed_partition, seq, key, value FROM payment_feed
+  UNION ALL
+  SELECT 'sales' AS feed, feed_partition, seq, key, value FROM sales_feed
+),
+records AS (
+  SELECT feed, feed_partition, seq, any_value(key) AS key, any_value(value) AS value, count(*) AS n
+  FROM landed GROUP BY feed, feed_partition, seq
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feed, feed_partition, key, value ORDER BY seq) AS delivery
+  FROM records
+)
+SELECT feed, feed_partition, count(*) AS records,
+       count(*) FILTER (delivery > 1) AS replayed, sum(n) - count(*) AS copies
+FROM ranked GROUP BY feed, feed_partition
+"""
+
 SETTINGS_BINDING_SQL = """
 WITH required(name) AS (
   VALUES ('id'), ('paymentInboundTopic'), ('railsFooOutboundTopic'),
@@ -149,9 +172,34 @@ def settings_binding(spark: SparkSession, root: str, profile: str = DEFAULT_PROF
 def late_records(spark: SparkSession, root: str) -> DataFrame:
     """Records of both feeds stamped earlier than an earlier record of
     their log partition."""
-    return _both(spark, root, reports.late_records)
+
+    def late(frame: DataFrame, spec: FeedSpec) -> DataFrame:
+        # the running maximum reads its input twice, so the feed is decoded before it
+        stamps = frame.select("feed_topic", "feed_partition", "feed_offset", "seq", "record_ts", "disposition")
+        return reports.late_records(feeds.keep(spark, stamps, f"{spec.name}-stamps"), spec)
+
+    return _both(spark, root, late)
 
 
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Invalid records of both feeds per failed check and log partition."""
     return _both(spark, root, reports.rejects_by_reason)
+
+
+def replayed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records, replays and exact copies per log partition of both feeds."""
+    parts = [reports.replayed_records(read_feed(spark, root, spec), spec) for spec in (PAYMENTS, SALES)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def kept_totals_audit(spark: SparkSession, root: str, group: str = feeds.DEFAULT_GROUP) -> DataFrame:
+    """Kept totals that differ from a recount of the records that the group
+    has committed, to be settled before a restart builds on them."""
+    starts = feeds.group_starts(spark, read_table(spark, root, "offset_commits"), group)
+
+    def recount(spec: FeedSpec) -> DataFrame:
+        rows = stages.merged(stages.classify(records_before(read_feed(spark, root, spec), starts), spec), spec)
+        return key_totals(rows, spec.total_field, spec.amount_field, "key").withColumn("store", F.lit(spec.store))
+
+    kept = restore_totals(read_table(spark, root, "store_changelog"))
+    return differing_totals(kept, recount(PAYMENTS).unionByName(recount(SALES)))

@@ -16,6 +16,7 @@ CASES = [
     (shared.changelog_compact, shared.COMPACTED_CHANGELOG_SQL),
     (shared.consumer_lag, shared.CONSUMER_LAG_SQL),
     (shared.settings_binding, shared.SETTINGS_BINDING_SQL),
+    (shared.replayed_records, shared.REPLAYED_RECORDS_SQL),
 ]
 
 

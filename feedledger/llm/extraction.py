@@ -140,7 +140,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     digest = F.transform("blocks", lambda b: F.struct(b["path"].alias("path"), b["inline"].alias("inline"), F.xxhash64(b["text"]).alias("text")))
     importance = site_importance(parsed.select("host", "content", digest.alias("nodes")))
     low = importance.where((F.col("seen") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-    low = low.groupBy("host").agg(F.collect_set("path").alias("low"))
+    # written, so that both sides of the join are plain reads: small trees are
+    # broadcast by their measured size, and the pages of a hot host are split
+    low = saved(low.groupBy("host").agg(F.collect_set("path").alias("low")), "low-nodes")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
     article = F.filter("kept", lambda b: b["article"])
     pruned = parsed.join(low, "host", "left").withColumn("kept", kept)

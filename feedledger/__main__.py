@@ -77,9 +77,7 @@ def main(argv: list[str] | None = None) -> None:
                 query.awaitTermination()
         else:
             route_until_caught_up(spark, FeedSource(args.source), spec, topics, folders)
-            total_until_caught_up(
-                spark, FeedSource(args.source), spec, StreamFolders(f"{args.state}/totals")
-            )
+            total_until_caught_up(spark, FeedSource(args.source), spec, folders.totals)
     else:
         _queries()[args.name](spark, args.tables).write.parquet(args.out)
 

@@ -132,17 +132,19 @@ def start_routing(
     )
 
 
-def stage_counts_so_far(query: StreamingQuery, spec: FeedSpec) -> dict[str, int]:
-    """Stage counts summed over the micro-batches the routing query has
-    reported since it started (its recent progress)."""
-    totals: dict[str, int] = {}
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(f"{spec.name}_stages")
-        if metrics is None:
-            continue
-        for stage, value in metrics.asDict().items():
-            totals[stage] = totals.get(stage, 0) + value
-    return totals
+def stage_counts_when_done(query: StreamingQuery, spec: FeedSpec, poll_seconds: float = 0.2) -> dict[str, int]:
+    """Wait for a routing query to end and sum the stage counts of all its
+    micro-batches.  A query keeps only its latest reports, so they are
+    gathered while it runs."""
+    reported: dict[int, dict[str, int]] = {}
+    done = False
+    while not done:
+        done = query.awaitTermination(poll_seconds)
+        for progress in query.recentProgress:
+            metrics = progress.observedMetrics.get(f"{spec.name}_stages")
+            if metrics is not None:
+                reported[progress.batchId] = metrics.asDict()
+    return {stage: sum(counts[stage] for counts in reported.values()) for stage in audit.STAGES}
 
 
 def routed_records(spark: SparkSession, routed_dir: str) -> DataFrame:

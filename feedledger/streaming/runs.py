@@ -24,7 +24,7 @@ from feedledger.streaming.feeds import (
     kept_totals,
     read_feed_stream,
     routed_records,
-    stage_counts_so_far,
+    stage_counts_when_done,
     start_routing,
     start_totals,
     table_source,
@@ -53,6 +53,11 @@ class StreamFolders:
     def checkpoint(self) -> str:
         return f"{self.base}/checkpoint"
 
+    @property
+    def totals(self) -> StreamFolders:
+        """Folders of the totals kept beside the routing of the same feed."""
+        return StreamFolders(f"{self.base}/totals")
+
 
 def route_until_caught_up(
     spark: SparkSession,
@@ -71,9 +76,9 @@ def route_until_caught_up(
         folders.rejects,
         folders.checkpoint,
     )
-    for query in queries:
-        query.awaitTermination()
-    return stage_counts_so_far(queries[0], spec)
+    counts = stage_counts_when_done(queries[0], spec)
+    queries[1].awaitTermination()
+    return counts
 
 
 def total_until_caught_up(
@@ -94,15 +99,15 @@ def start_feed(
     interval: str = "10 seconds",
 ) -> list:
     """Start routing, rejects and kept totals of one feed and leave them
-    running on a processing-time trigger; returns the running queries."""
+    running on a processing-time trigger; returns the running queries.  They
+    resume what catch-up runs with the same folders have done."""
     trigger = Trigger(available_now=False, interval=interval)
     routing = start_routing(
         read_feed_stream(spark, source), spec, topics,
         folders.routed, folders.rejects, folders.checkpoint, trigger,
     )
     totals = start_totals(
-        read_feed_stream(spark, source), spec, folders.changelog,
-        f"{folders.checkpoint}/totals", trigger,
+        read_feed_stream(spark, source), spec, folders.totals.changelog, folders.totals.checkpoint, trigger,
     )
     return [*routing, totals]
 

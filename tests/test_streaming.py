@@ -104,7 +104,7 @@ def test_running_feed_streams_pick_up_new_files(spark, scratch):
     write_feed(whole, "payment_feed", rows)
     write_settings(whole)
     assert bag(routed_records(spark, folders.routed)) == bag(P.payments_job(spark, whole))
-    assert bag(kept_totals(spark, folders.changelog, "account")) == bag(P.account_balances(spark, whole))
+    assert bag(kept_totals(spark, folders.totals.changelog, "account")) == bag(P.account_balances(spark, whole))
 
 
 def test_routed_destination_read_back_as_a_stream(spark, scratch):
@@ -146,3 +146,34 @@ def test_streams_read_a_table_as_one_file_or_as_a_folder(spark, scratch, as_fold
     answers = bag(runs.live_lookup(spark, scratch))
     assert answers == bag(P.balance_lookup(spark, scratch)) and any(found for _, _, found, _ in answers)
     assert bag(runs.live_sales_total_lookup(spark, scratch)) == bag(S.sales_total_lookup(spark, scratch))
+
+
+def test_following_resumes_what_catch_up_runs_did(spark, scratch):
+    landing, whole = os.path.join(scratch, "landing"), os.path.join(scratch, "whole")
+    os.makedirs(landing)
+    os.makedirs(whole)
+    folders, source = StreamFolders(os.path.join(scratch, "state")), FeedSource(landing, max_files_per_trigger=1)
+    files = [feed_rows("payment-topic", _records(5, 5 * k), start_seq=10 * k) for k in range(5)]
+    for k, rows in enumerate(files[:4]):
+        write_feed(landing, f"part-{k}", rows)
+    # Four micro-batches, of which the query itself remembers the last two.
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        counts = route_until_caught_up(spark, source, PAYMENTS, TOPICS, folders)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert counts["inbound"] == 24
+    total_until_caught_up(spark, source, PAYMENTS, folders.totals)
+
+    write_feed(landing, "part-4", files[4])
+    queries = runs.start_feed(spark, source, PAYMENTS, TOPICS, folders, interval="1 second")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    write_feed(whole, "payment_feed", [row for rows in files for row in rows])
+    write_settings(whole)
+    assert bag(routed_records(spark, folders.routed)) == bag(P.payments_job(spark, whole))
+    assert bag(kept_totals(spark, folders.totals.changelog, "account")) == bag(P.account_balances(spark, whole))

@@ -101,7 +101,7 @@ def delivered(spark: SparkSession, state: LedgerState) -> DataFrame:
     return reduce(DataFrame.unionByName, [feeds.read_routed(spark, folder) for folder in state.routed])
 
 
-def ledger_restarts(
+def totals_after_restarts(
     spark: SparkSession,
     root: str,
     group: str = feeds.DEFAULT_GROUP,

@@ -138,21 +138,6 @@ def card_fees_collected(spark: SparkSession, root: str) -> DataFrame:
     return reports.fees_collected(frame, SALES)
 
 
-def load_stores(spark: SparkSession, routed: DataFrame, path: str, loaded: str | None = None) -> DataFrame:
-    """Load routed sales into one table per destination topic under ``path``.
-
-    An event that the tables of an earlier load, ``loaded``, hold already is
-    replaced if its new row landed later, so loading rows again, or in
-    another order, gives the same tables.  Readers of the earlier tables are
-    not disturbed.
-    """
-    rows = routed.select("topic", "seq", *SALES.fields)
-    if loaded is not None:
-        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(loaded))
-    reports.latest_events(rows, SALES).write.partitionBy("topic").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
-
-
 def sales_store_load(spark: SparkSession, root: str) -> DataFrame:
     """Store tables after a load of all routed sales, one row per event."""
-    return load_stores(spark, sales_routed(spark, root), work_folder(spark, "sales-stores"))
+    return feeds.load_stores(spark, sales_routed(spark, root), SALES, work_folder(spark, "sales-stores"))

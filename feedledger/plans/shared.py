@@ -17,7 +17,7 @@ from feedledger.operators.changelog import (
     restore_totals,
 )
 from feedledger.operators.totals import key_totals
-from feedledger.plans import feeds
+from feedledger.plans import feeds, restarts
 from feedledger.sources.settings import DEFAULT_PROFILE
 from feedledger.sources.settings import settings_binding as bind_frame
 from feedledger.sources.tables import read_feed, read_table
@@ -203,3 +203,15 @@ def kept_totals_audit(spark: SparkSession, root: str, group: str = feeds.DEFAULT
 
     kept = restore_totals(read_table(spark, root, "store_changelog"))
     return differing_totals(kept, recount(PAYMENTS).unionByName(recount(SALES)))
+
+
+def ledger_restarts(
+    spark: SparkSession,
+    root: str,
+    group: str = feeds.DEFAULT_GROUP,
+    profile: str = DEFAULT_PROFILE,
+    runs: int = 2,
+) -> DataFrame:
+    """Totals of both stores after several runs of the whole ledger, each
+    taking up where the one before it stopped."""
+    return restarts.totals_after_restarts(spark, root, group, profile, runs)

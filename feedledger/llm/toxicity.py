@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.llm.storage import saved
-from feedledger.llm.words import text_slices, word_hashes, word_prefix_hashes
+from feedledger.llm.words import term_hashes, text_slices, word_hashes
 
 #: Labelled texts a model is fitted on, at most; they are chosen by a hash of their id.
 SAMPLE_ROWS = 20_000
@@ -32,17 +32,11 @@ SECOND_PERSON = ("you", "your", "yours", "du", "dich", "dir", "dein", "ihr", "eu
 NEAR = 5  # words between a lexicon word and one that addresses the reader
 
 
-def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of each word and of its beginnings, and where each row's words begin."""
-    hashes, rows = word_hashes(data, offsets)
-    return [hashes, *(word_prefix_hashes(data, offsets, n) for n in PREFIX_BYTES)], rows
-
-
 def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
         for first, data, offsets in text_slices(batch.column("text")):
-            terms, rows = _terms(data, offsets)
+            terms, rows = term_hashes(data, offsets, PREFIX_BYTES)
             for k, (start, end) in enumerate(zip(rows[:-1], rows[1:], strict=True)):
                 if end > start:
                     found = np.unique(np.concatenate([t[start:end] for t in terms])).view(np.int64)
@@ -93,7 +87,7 @@ def _described(lexicon: list[tuple[int, float]]):
         for batch in batches:
             parts = []
             for _, data, offsets in text_slices(batch.column("text")):
-                found, rows = _terms(data, offsets)
+                found, rows = term_hashes(data, offsets, PREFIX_BYTES)
                 size = np.maximum(np.diff(rows), 1)
                 length = np.maximum(np.diff(offsets), 1)
 

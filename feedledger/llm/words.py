@@ -13,8 +13,8 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-#: Bytes of text hashed at a time; bounds a worker's memory.
-SLICE_BYTES = 1 << 21
+#: Bytes of text hashed at a time; bounds a worker's memory and keeps arrays in the processor's cache.
+SLICE_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -68,32 +68,36 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     inside[:-1] = ~SPACE[data]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside[:-1]
-    edge = inside & before
-    rows = offsets[edge[offsets]]  # words that touch across two rows
-    starts = np.flatnonzero(inside & ~before)
-    ends = np.flatnonzero(before & ~inside)
-    if len(rows):
-        starts, ends = np.union1d(starts, rows), np.union1d(ends, rows)
+    cut = np.zeros(len(data) + 1, dtype=bool)  # words don't run on into the next row
+    cut[offsets] = True
+    starts = np.flatnonzero(inside & (cut | ~before))
+    ends = np.flatnonzero(before & (cut | ~inside))
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash_spans(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the bytes from ``starts`` to each of ``ends``."""
     up, down = powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    before, scale = sums[starts], down[starts]
+    return [mix((sums[end] - before) * scale + (end - starts).astype(np.uint64)) for end in ends]
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each lower-cased word, and where each row's words begin."""
     starts, ends, rows = word_bounds(data, offsets)
-    return _hash_spans(data, starts, ends), rows
+    return _hash_spans(data, starts, ends)[0], rows
 
 
-def word_prefix_hashes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the first ``length`` bytes of each word, apart from those of whole words."""
-    starts, ends, _ = word_bounds(data, offsets)
-    return mix(_hash_spans(data, starts, np.minimum(starts + length, ends)) + np.uint64(length))
+def term_hashes(data: np.ndarray, offsets: np.ndarray, lengths: tuple[int, ...]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of each word and of its first bytes, as many as each of ``lengths`` says.
+
+    Beginnings have other hashes than whole words. Also returns where each row's words begin.
+    """
+    starts, ends, rows = word_bounds(data, offsets)
+    words, *beginnings = _hash_spans(data, starts, ends, *(np.minimum(starts + n, ends) for n in lengths))
+    return [words, *(mix(h + np.uint64(n)) for h, n in zip(beginnings, lengths, strict=True))], rows
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:

@@ -19,6 +19,10 @@ from feedledger.llm.storage import saved, table
 from feedledger.llm.toxicity import score_toxicity
 
 
+#: Bytes of a passage that may not occur twice: about 50 short words.
+PASSAGE_BYTES = 250
+
+
 def _row_key() -> Column:
     """Tells rows apart even where a doc_id is null or repeated."""
     return F.xxhash64("doc_id", "text")
@@ -39,9 +43,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 400 bytes that occur twice; characters cut apart go too."""
+    """Documents without passages of PASSAGE_BYTES that occur twice; characters cut apart go too."""
     others = [c for c in docs.columns if c != "text"]
-    cut = remove_repeated_passages(docs.select(F.struct(*others).alias("doc_id"), "text"))
+    cut = remove_repeated_passages(docs.select(F.struct(*others).alias("doc_id"), "text"), PASSAGE_BYTES)
     whole = F.regexp_replace(F.make_valid_utf8(F.col("rest").cast("string")), "�", "")
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("rest").cast("string"))
     cut = cut.select("doc_id.*", text.alias("text"))

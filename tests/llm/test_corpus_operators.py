@@ -242,3 +242,14 @@ def test_pipeline_stages_return_documents(spark):
     # six copies of one text, its upper-case version and slight edits leave one row
     assert kept.where(F.col("text") == texts[8]).count() <= 1 and kept.count() == kept.select("doc_id").distinct().count()
     assert stages["repeated passages"](spark, kept, "").count() == kept.count()
+
+
+def test_pipeline_cuts_a_shared_passage_of_sixty_short_words(spark):
+    rng = random.Random(12)
+    shared = " ".join("".join(rng.choice("abcde") for _ in range(4)) for _ in range(60))
+    own = [words(rng, 90) for _ in range(3)]
+    docs = documents(spark, [f"{own[0]} {shared} end", f"{shared} {own[1]}", own[2]])
+    cut = dict(corpus_pipeline.STAGES)["repeated passages"](spark, docs, "")
+    got = {r["doc_id"]: r["text"] for r in cut.collect()}
+    assert not any(shared[100:150] in text for text in got.values())
+    assert got[0].startswith(own[0]) and got[1].endswith(own[1][5:]) and got[2] == own[2]

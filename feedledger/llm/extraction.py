@@ -1,10 +1,11 @@
 """Main text of web pages, by a style tree for each site.
 
 The pages of a host are merged into one tree: elements of the same tags and
-classes under the same parents are one node. A node whose content and
-presentation hardly vary between pages has low entropy and is page furniture;
-so is what an element's name or class declares as such. Those branches are
-removed from each page, and the text blocks that remain are its article.
+classes under the same parents are one node. A node outside article and main
+elements whose content and presentation hardly vary between pages has low
+entropy and is page furniture; so is what an element's name or class declares as
+such. Those branches are removed from each page, and the text blocks that remain
+are its article.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from feedledger.llm.storage import saved
 
-#: Nodes less important than this, from 0 (always the same) to 1, are removed.
+#: Nodes less important than this, from 0 (always the same) to 1 (as varied as ten
+#: equally frequent texts), are removed: those with fewer than about two texts.
 LEAST_IMPORTANCE = 0.3
 #: Distinct pages a node must occur on before its entropy says anything.
 LEAST_PAGES = 5
@@ -101,28 +103,34 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
             pages = [[dict(zip(("path", "inline", "text", "article"), b, strict=True)) for b in text_blocks(h.as_py() or "")] for h in part.column("html")]
-            columns = [*(part.column(c) for c in ("page_id", "url", "host", "content")), pa.array(pages, pa.list_(block))]
-            yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "host", "content", "blocks"])
+            columns = [*(part.column(c) for c in ("page_id", "url", "host")), pa.array(pages, pa.list_(block))]
+            yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "host", "blocks"])
 
 
-def _evenness(counts: DataFrame, name: str) -> DataFrame:
-    """Entropy of the counts n within each node, as a share of the greatest possible."""
+def _variety(counts: DataFrame, name: str) -> DataFrame:
+    """Entropy of the counts n within each node, to base 10 and at most 1.
+
+    It depends on the shares of the counts only, not on how many pages there are.
+    """
     total = F.sum("n")
-    entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    return counts.groupBy("host", "path").agg(total.alias("seen"), (entropy / F.log(F.greatest(total, F.lit(2)))).alias(name))
+    entropy = F.log10(total) - F.sum(F.col("n") * F.log10("n")) / total
+    return counts.groupBy("host", "path").agg(F.least(entropy, F.lit(1.0)).alias(name))
 
 
 def site_importance(parsed: DataFrame) -> DataFrame:
     """Importance of each node (host, path) of the sites' style trees.
 
-    Equal pages of a host count once. A node is as important as its content or
+    Pages of a host with equal text (body) count once; ``seen`` is the number of
+    different pages that have the node. A node is as important as its content or
     its presentation varies: 1 - (1 - content) * (1 - presentation).
     """
-    pages = parsed.groupBy("host", "content").agg(F.first("nodes").alias("nodes"))
+    pages = parsed.groupBy("host", "body").agg(F.min("nodes").alias("nodes"))
     nodes = pages.select("host", F.explode("nodes").alias("node")).select("host", "node.*")
-    content = _evenness(nodes.groupBy("host", "path", "text").agg(F.count("*").alias("n")), "varied")
-    looks = _evenness(nodes.groupBy("host", "path", "inline").agg(F.count("*").alias("n")), "styled").drop("seen")
-    return content.join(looks, ["host", "path"]).select("host", "path", "seen", (1 - (1 - F.col("varied")) * (1 - F.col("styled"))).alias("importance"))
+    content = _variety(nodes.groupBy("host", "path", "text").agg(F.count("*").alias("n")), "varied")
+    looks = _variety(nodes.groupBy("host", "path", "inline").agg(F.count("*").alias("n")), "styled")
+    seen = pages.select("host", F.explode(F.array_distinct("nodes.path")).alias("path")).groupBy("host", "path").agg(F.count("*").alias("seen"))
+    importance = (1 - (1 - F.col("varied")) * (1 - F.col("styled"))).alias("importance")
+    return content.join(looks, ["host", "path"]).join(seen, ["host", "path"]).select("host", "path", "seen", importance)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -135,15 +143,16 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     id_type = pages.schema["page_id"].dataType.simpleString()
     block = "struct<path: string, inline: string, text: string, article: boolean>"
-    read = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("content"))
-    parsed = saved(read.mapInArrow(_parsed, f"page_id {id_type}, url string, host string, content long, blocks array<{block}>"), "blocks")
-    digest = F.transform("blocks", lambda b: F.struct(b["path"].alias("path"), b["inline"].alias("inline"), F.xxhash64(b["text"]).alias("text")))
-    importance = site_importance(parsed.select("host", "content", digest.alias("nodes")))
+    read = pages.select("page_id", "url", "html", host.alias("host"))
+    parsed = saved(read.mapInArrow(_parsed, f"page_id {id_type}, url string, host string, blocks array<{block}>"), "blocks")
+    outside = F.filter("blocks", lambda b: ~b["article"])
+    digest = F.transform(outside, lambda b: F.struct(b["path"].alias("path"), b["inline"].alias("inline"), F.xxhash64(b["text"]).alias("text")))
+    importance = site_importance(parsed.select("host", F.xxhash64("blocks.text").alias("body"), digest.alias("nodes")))
     low = importance.where((F.col("seen") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
     # written, so that both sides of the join are plain reads: small trees are
     # broadcast by their measured size, and the pages of a hot host are split
     low = saved(low.groupBy("host").agg(F.collect_set("path").alias("low")), "low-nodes")
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
+    kept = F.filter("blocks", lambda b: b["article"] | ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
     article = F.filter("kept", lambda b: b["article"])
     pruned = parsed.join(low, "host", "left").withColumn("kept", kept)
     chosen = F.when(F.exists("blocks", lambda b: b["article"]), article).otherwise(F.col("kept"))

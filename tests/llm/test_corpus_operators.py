@@ -174,6 +174,24 @@ def test_articles_lose_menus_comments_and_site_furniture(spark):
     assert got == {k: f"Text {k} & more here\n\nNext {k}" for k in range(8)} | {8: "", 9: "", 10: "Head\n\na b"}
 
 
+def articles(spark, pages) -> list[str]:
+    rows = [(k, "http://a.example/x", html) for k, html in enumerate(pages)]
+    return [r["text"] for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_articles_stay_whole_on_a_host_of_mostly_copies(spark, tag):
+    page = '<body><script>track({})</script><div class="top">Our slogan</div><{}><h1>{}</h1><h2>{}</h2><p>{}</p></{}></body>'
+    stories = [("Copied", "Part 0", "The same story")] * 1_000 + [(f"Title {k}", f"Part {k % 10}", f"Story {k}") for k in range(3_000)]
+    got = articles(spark, [page.format(k, tag, *story, tag) for k, story in enumerate(stories)])
+    assert got == ["\n\n".join(story) for story in stories]
+
+
+def test_a_node_of_few_different_pages_is_no_furniture(spark):
+    page = "<body><div><ul><li>Tea<li>Tea<li>Tea<li>Tea<li>Tea</ul><p>{}</p></div></body>"
+    assert articles(spark, [page.format(k % 2) for k in range(10)]) == ["\n\n".join(["Tea"] * 5 + [str(k % 2)]) for k in range(10)]
+
+
 def test_archives_are_read_back_and_searched_by_url(spark):
     long = "é" * 80
     rows = [(5, "http://b.example/1?q=ü", long), (3, "http://a.example/", long), (4, None, "short"), (6, "http://a.example/", "short"), (7, "bad url\n", None)]

@@ -11,6 +11,7 @@ are its article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -32,35 +33,70 @@ BLOCKS = frozenset(
 )
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe noframes xmp".split())
-#: Elements that never hold article text.
-FURNITURE = frozenset("nav footer aside form menu dialog head select button search".split())
+#: Elements that hold no article text of their own.
+FURNITURE = frozenset("nav footer menu dialog head select button search".split())
 MAIN = frozenset(("article", "main"))
 #: Words in a class, id or role that declare page furniture.
 DECLARED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav|navbar|navigation|"
-    r"newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:banner|breadcrumbs?|contentinfo|cookies?|consent|footer|masthead|menu|nav|navbar|navigation|"
+    r"newsletter|notices?|pager|pagination|popup|share|sharing|site-header|social|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Words that declare comments, adverts and sidebars, whose articles are not the page's.
+APART = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|complementary|disqus|promo\w*|related|replies|sponsor\w*)(?:$|[\s_-])|(?:^|\s)sidebar(?:$|[\s_-])", re.I
+)
+#: Names such as left-sidebar, given to sidebars and to layouts that have one.
+LAYOUT = re.compile(r"[_-]sidebar(?:$|[\s_-])", re.I)
+#: Names such as has-sidebar or no-comments, which say what is inside or missing.
+QUALIFIED = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.I)
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
-NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until-found)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NOT_SHOWN = re.compile(r"(?:^|[;\s])display\s*:\s*none", re.I)
+#: What becomes of an element's text. In REMOVED ones a nested article or main
+#: element is kept, in GONE ones nothing is. Positive numbers stand for wrappers,
+#: which are kept if they hold most of a page.
+KEPT, REMOVED, GONE = 0, -1, -2
+
+
+def _fate(tag: str, attributes: dict[str, str], outer: int, article: bool, wrapper: int) -> int:
+    """What becomes of an element's text; ``outer`` is that of its parent, ``wrapper`` a new number."""
+    if tag in ("html", "body"):  # a page can't be furniture as a whole
+        return outer
+    hidden = attributes.get("hidden", "until-found").lower() != "until-found" or NOT_SHOWN.search(attributes.get("style", ""))
+    if outer == GONE or hidden:
+        return GONE
+    if tag in MAIN:
+        return KEPT
+    names = [QUALIFIED.sub("", attributes[k]) for k in ("class", "id", "role") if k in attributes]
+    if tag == "aside" or any(APART.search(n) for n in names):
+        return GONE
+    if outer == REMOVED or tag in FURNITURE or tag == "header" and not article or any(DECLARED.search(n) for n in names):
+        return REMOVED
+    if tag == "form" or attributes.get("aria-hidden", "").lower() == "true" or any(LAYOUT.search(n) for n in names):
+        return wrapper
+    return outer
 
 
 def text_blocks(html: str) -> list[tuple[str, str, str, bool]]:
     """Text blocks outside declared furniture: path, inline tags, text, whether in an article."""
     found: list[tuple[str, str, str, bool]] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, furniture, article
+    sizes: Counter[int] = Counter()  # characters of each fate
+    fates: list[int] = []
+    stack: list[tuple[str, str, int, bool]] = [("", "", KEPT, False)]  # tag, path, fate, article
     words: list[str] = []
     inline: set[str] = set()
 
     def close_block() -> None:
-        _, path, furniture, article = stack[-1]
-        if words and not furniture and (text := " ".join(unescape("".join(words)).split())):
+        _, path, fate, article = stack[-1]
+        if words and fate >= KEPT and (text := " ".join(unescape("".join(words)).split())):
             found.append((path, " ".join(sorted(inline)), text, article))
+            fates.append(fate)
+            sizes[fate] += len(text)
         words.clear()
         inline.clear()
 
-    at, size = 0, len(html)
+    at, size, wrappers = 0, len(html), 0
     while at < size:
         token = TOKEN.search(html, at)
         if token is None:
@@ -84,17 +120,17 @@ def text_blocks(html: str) -> list[tuple[str, str, str, bool]]:
             elif tag != "hr":
                 if stack[-1][0] == "p" or stack[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th"):
                     stack.pop()
-                _, path, furniture, article = stack[-1]
-                names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(attributes)} if attributes else {}
-                declared = tag in FURNITURE or tag == "header" and not article or any(DECLARED.search(n) for n in names.values())
-                # a page can't be furniture as a whole
-                furniture = furniture or bool(attributes and HIDDEN.search(attributes)) or declared and tag not in ("html", "body", *MAIN)
-                look = f"{tag}.{'.'.join(names['class'].split())}" if names.get("class") else tag
-                stack.append((tag, f"{path}/{look}", furniture, article or tag in MAIN))
+                _, path, fate, article = stack[-1]
+                named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
+                wrappers += 1
+                fate = _fate(tag, named, fate, article, wrappers)
+                look = f"{tag}.{'.'.join(named['class'].split())}" if named.get("class") else tag
+                stack.append((tag, f"{path}/{look}", fate, article or tag in MAIN))
         elif tag and not closing:
             inline.add(tag)
     close_block()
-    return found
+    half = sizes.total() / 2
+    return [block for block, fate in zip(found, fates, strict=True) if fate == KEPT or sizes[fate] > half]
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

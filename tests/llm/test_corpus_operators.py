@@ -15,7 +15,7 @@ import corpus_pipeline
 from feedledger.llm import archives, decontamination, suffixes, tokens
 from feedledger.llm.components import connected_components
 from feedledger.llm.embeddings import near_embeddings
-from feedledger.llm.extraction import extract_articles
+from feedledger.llm.extraction import extract_articles, text_blocks
 from feedledger.llm.minhash import near_duplicates
 from feedledger.llm.mixing import mix_sources
 from feedledger.llm.passages import remove_repeated_passages
@@ -192,6 +192,34 @@ def test_a_node_of_few_different_pages_is_no_furniture(spark):
     assert articles(spark, [page.format(k % 2) for k in range(10)]) == ["\n\n".join(["Tea"] * 5 + [str(k % 2)]) for k in range(10)]
 
 
+@pytest.mark.parametrize("story", ["<article><p>The whole story</p></article>", "<main><p>The whole story</p></main>", "<div><p>The whole story</p></div>"])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        'body class="overflow-hidden"',
+        'body style="display:none"',
+        'main aria-hidden="false"',
+        'div aria-hidden="true"',
+        'div class="overflow-hidden" title="display: none"',
+        'div data-hidden="1" hidden=until-found',
+        'div class="layout has-sidebar"',
+        'div class="no-sidebar"',
+        'div class="content-sidebar-wrap"',
+        'form id="page"',
+    ],
+)
+def test_elements_around_a_page_do_not_remove_it(wrapper, story):
+    page = f'<{wrapper}><nav>Menu</nav>{story}<div class="sidebar"><article>Other</article></div></{wrapper.split()[0]}>'
+    assert [text for _, _, text, _ in text_blocks(page)] == ["The whole story"]
+
+
+def test_furniture_keeps_only_nested_articles():
+    declared = '<div class="widget">Label<article>Story</article></div><form>Name</form><div class="right-sidebar">Links</div>'
+    around = ("aside", 'div class="post-comments"', "div id=ad", "div hidden", 'div style="color:red;display:none"')
+    apart = "".join(f"<{e}><article>No</article></{e.split()[0]}>" for e in around)
+    assert [text for _, _, text, _ in text_blocks(declared + apart)] == ["Story"]
+
+
 def test_archives_are_read_back_and_searched_by_url(spark):
     long = "é" * 80
     rows = [(5, "http://b.example/1?q=ü", long), (3, "http://a.example/", long), (4, None, "short"), (6, "http://a.example/", "short"), (7, "bad url\n", None)]

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.llm.storage import saved
@@ -53,6 +53,9 @@ QUALIFIED = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.I)
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NOT_SHOWN = re.compile(r"(?:^|[;\s])display\s*:\s*none", re.I)
+#: Characters of scripts that put no spaces between words (Java syntax).
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
 #: What becomes of an element's text. In REMOVED ones a nested article or main
 #: element is kept, in GONE ones nothing is. Positive numbers stand for wrappers,
 #: which are kept if they hold most of a page.
@@ -169,12 +172,18 @@ def site_importance(parsed: DataFrame) -> DataFrame:
     return content.join(looks, ["host", "path"]).join(seen, ["host", "path"]).select("host", "path", "seen", importance)
 
 
+def _words(blocks: Column) -> Column:
+    """Words of all blocks; characters of unspaced scripts count as one each."""
+    return F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + F.regexp_count(b["text"], F.lit(WORD)))
+
+
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Extract the main text of ``pages`` (page_id, url, html).
 
     Returns one row per input row: page_id, url, text (blocks in page order,
     joined by an empty line; empty if there is none) and n_chars. Null html is an
-    empty page. If a page has an article or main element, only that counts.
+    empty page. Where article and main elements hold most of the words left on a
+    page, only they count.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     id_type = pages.schema["page_id"].dataType.simpleString()
@@ -191,6 +200,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     kept = F.filter("blocks", lambda b: b["article"] | ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
     article = F.filter("kept", lambda b: b["article"])
     pruned = parsed.join(low, "host", "left").withColumn("kept", kept)
-    chosen = F.when(F.exists("blocks", lambda b: b["article"]), article).otherwise(F.col("kept"))
+    others = F.filter("kept", lambda b: ~b["article"])
+    chosen = F.when(_words(article) > _words(others), article).otherwise(F.col("kept"))
     text = F.array_join(F.transform(chosen, lambda b: b["text"]), "\n\n")
     return pruned.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -220,6 +220,13 @@ def test_furniture_keeps_only_nested_articles():
     assert [text for _, _, text, _ in text_blocks(declared + apart)] == ["Story"]
 
 
+@pytest.mark.parametrize("sentence", ["A long story in a plain element. ", "これは長い物語です。"])
+def test_teaser_cards_do_not_replace_a_story_outside_them(spark, sentence):
+    story, cards = sentence * 9, "<article>Card 1</article><article>Card 2</article>"
+    pages = [f"<div><h1>Head</h1><p>{story}</p></div>{cards}", f"<div>Slogan</div><article><p>{story}</p></article>"]
+    assert articles(spark, pages) == [f"Head\n\n{story.strip()}\n\nCard 1\n\nCard 2", story.strip()]
+
+
 def test_archives_are_read_back_and_searched_by_url(spark):
     long = "é" * 80
     rows = [(5, "http://b.example/1?q=ü", long), (3, "http://a.example/", long), (4, None, "short"), (6, "http://a.example/", "short"), (7, "bad url\n", None)]

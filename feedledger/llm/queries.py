@@ -9,6 +9,8 @@ from feedledger.llm.archives import index_captures, read_captures, write_archive
 from feedledger.llm.decontamination import contaminated
 from feedledger.llm.embeddings import near_embeddings
 from feedledger.llm.extraction import extract_articles
+from feedledger.llm.infilling import fill_in_middle, restored
+from feedledger.llm.interactions import audit_filters
 from feedledger.llm.minhash import near_duplicates
 from feedledger.llm.mixing import mix_sources
 from feedledger.llm.passages import remove_repeated_passages
@@ -75,3 +77,15 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_articles(table(spark, sf_dir, "pages"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove, keep and lose in every order, for each language."""
+    return audit_filters(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document made ready for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    made = restored(fill_in_middle(table(spark, sf_dir, "documents")))
+    digests = [F.sha2(c, 256).alias(f"{name}_sha256") for name, c in (("output", F.col("output")), ("restored", F.col("restored")))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)

@@ -14,6 +14,7 @@ from feedledger.llm.interactions import audit_filters
 from feedledger.llm.minhash import near_duplicates
 from feedledger.llm.mixing import mix_sources
 from feedledger.llm.passages import remove_repeated_passages
+from feedledger.llm.personal import KINDS, find_personal_data
 from feedledger.llm.quality import score_quality
 from feedledger.llm.storage import table
 from feedledger.llm.toxicity import score_toxicity
@@ -89,3 +90,15 @@ def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     made = restored(fill_in_middle(table(spark, sf_dir, "documents")))
     digests = [F.sha2(c, 256).alias(f"{name}_sha256") for name, c in (("output", F.col("output")), ("restored", F.col("restored")))]
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data; the counts and the digest are of what the rules find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_personal_data(table(spark, sf_dir, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    by_rule = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
+    return found.select("doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

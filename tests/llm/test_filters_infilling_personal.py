@@ -223,3 +223,14 @@ def test_queries_return_their_columns(spark, scratch, query, columns):
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     found = getattr(queries, query)(spark, scratch)
     assert found.columns == columns.split() and found.count() > 0
+
+
+def test_personal_data_is_counted_and_digested_by_rule(spark, scratch):
+    texts = ["a@b.cd 10.2.3.4 and 4952935900253052 or +1 (980) 555-2833 x@y.zz", "nothing", None]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    rows = {r["doc_id"]: r for r in queries.personal_data(spark, scratch).collect()}
+    listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in rule_spans(texts[0]))
+    assert listed.count(":") == 10 and rows[0]["spans"] == listed
+    assert [rows[0][f"n_{k}"] for k in KINDS] == [2, 1, 1, 1]
+    assert rows[0]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+    assert rows[1]["base_sha256"] == rows[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()

@@ -2,12 +2,14 @@
 
 A vector is rotated at random by three rounds of sign flips and a fast Hadamard
 transform. Its hash is the coordinate axis, with sign, that it then lies closest
-to. Two such hashes name a bucket of a table; close vectors also look into the
-buckets of their next closest axes. Candidate pairs are verified by cosine.
+to. Several such hashes name a bucket of a table, more of them the more vectors
+there are, so that few vectors meet by chance. Each vector also looks into the
+buckets of its next closest axes. Candidate pairs are verified by cosine.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,60 +21,94 @@ from feedledger.llm.components import connected_components
 from feedledger.llm.storage import saved
 from feedledger.llm.words import mix
 
-TABLES = 20
-PROBES = 3  # further buckets that a vector looks into, in each table
+PROBES = ((0,), (1,), (0, 1))  # hashes closest to a tie that take their second axis, for each further bucket
+SPARE = 8  # buckets of a table for each vector, at least
+SLICE = 4096  # vectors rotated at a time, so that they stay in the processor's cache
+
+
+def bucket_hashes(vectors: int, width: int) -> int:
+    """Hashes that name a bucket, so that few of ``vectors`` share one by chance."""
+    return max(2, math.ceil(math.log(SPARE * max(vectors, 1)) / math.log(2 * width)))
+
+
+def table_count(hashes: int) -> int:
+    """Tables in which a pair at cosine 0.95 shares a bucket but for about one in a thousand."""
+    return 3 * hashes + 1
+
+
+def _hadamard(size: int) -> np.ndarray:
+    matrix = np.ones((1, 1), np.float32)
+    while len(matrix) < size:
+        matrix = np.block([[matrix, matrix], [matrix, -matrix]])
+    return matrix / np.float32(np.sqrt(size))
 
 
 def rotated(vectors: np.ndarray, seed: int) -> np.ndarray:
-    """``vectors``, padded to a power of two, after a random rotation."""
-    width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
-    out = np.zeros((len(vectors), width))
+    """``vectors``, padded to a power of two, after a random rotation.
+
+    Each Hadamard transform is done as two small ones, over the rows and the
+    columns of a vector laid out as a rectangle.
+    """
+    bits = max(1, (vectors.shape[1] - 1).bit_length())
+    rows, columns = 1 << bits // 2, 1 << bits - bits // 2
+    out = np.zeros((len(vectors), rows * columns), np.float32)
     out[:, : vectors.shape[1]] = vectors
-    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (3, width))
-    for flips in signs:
-        out *= flips
-        step = 1
-        while step < width:
-            halves = out.reshape(len(out), -1, 2, step)
-            out = np.stack([halves[:, :, 0] + halves[:, :, 1], halves[:, :, 0] - halves[:, :, 1]], axis=2).reshape(len(out), width)
-            step *= 2
-        out /= np.sqrt(width)
+    for signs in np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), (3, rows * columns)):
+        half = ((out * signs).reshape(-1, columns) @ _hadamard(columns)).reshape(-1, rows, columns)
+        out = (half.swapaxes(1, 2).reshape(-1, rows) @ _hadamard(rows)).reshape(-1, rows * columns)
     return out
 
 
-def buckets(vectors: np.ndarray, table: int) -> np.ndarray:
+def _two_axes(vectors: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The axis closest to each rotated vector, the next one, and how much closer the first is."""
+    turned, row = rotated(vectors, seed), np.arange(len(vectors))
+    size = np.abs(turned)
+    axes, lengths = [], []
+    for _ in range(2):
+        axis = size.argmax(axis=1)
+        axes.append((axis * 2 + (turned[row, axis] < 0)).astype(np.uint64))
+        lengths.append(size[row, axis])
+        size[row, axis] = -1
+    return axes[0], axes[1], lengths[0] - lengths[1]
+
+
+def buckets(vectors: np.ndarray, table: int, hashes: int) -> np.ndarray:
     """Each vector's own bucket in a table, then those it probes."""
-    halves = []
-    for k in (0, 1):
-        turned = rotated(vectors, 2 * table + k)
-        size = np.abs(turned)
-        axes = np.argsort(-size, axis=1, kind="stable")[:, :2]
-        rows = np.arange(len(vectors))[:, None]
-        halves.append((axes * 2 + (turned[rows, axes] < 0), size[rows, axes]))
-    (first, near), (second, close) = halves
-    # the second axis of the hash that is closer to a tie comes first
-    swap = (near[:, 0] - near[:, 1] > close[:, 0] - close[:, 1])[:, None]
-    one, two = np.stack([first[:, 1], second[:, 0]], 1), np.stack([first[:, 0], second[:, 1]], 1)
-    probes = [np.stack([first[:, 0], second[:, 0]], 1), np.where(swap, two, one), np.where(swap, one, two), np.stack([first[:, 1], second[:, 1]], 1)]
-    salt = np.uint64(table * 1_000_003 + vectors.shape[1])
-    return np.stack([mix(mix(p[:, 0].astype(np.uint64) + salt * np.uint64(65_537)) + p[:, 1].astype(np.uint64)) for p in probes[: 1 + PROBES]], 1)
-
-
-def _hashed(tables: int):
+    first, second, lead = (np.stack(x, axis=1) for x in zip(*(_two_axes(vectors, 1000 * table + k) for k in range(hashes)), strict=True))
+    order, row = np.argsort(lead, axis=1, kind="stable"), np.arange(len(vectors))
+    found = []
+    for changed in ((), *PROBES):
+        axes = first.copy()
+        for k in changed:
+            axes[row, order[:, k]] = second[row, order[:, k]]
+        key = np.full(len(vectors), table * 1_000_003 + vectors.shape[1], np.uint64)
+        for k in range(hashes):
+            key = mix(key * np.uint64(65_537) + axes[:, k])
+        found.append(key)
+    return np.stack(found, axis=1)
+
+
+def _hashed(count: int):
+    """Arrow function: the buckets of each vector, where ``count`` vectors are hashed in all."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("vector")
             sizes = column.value_lengths().to_numpy()
             for width in np.unique(sizes).tolist():
-                rows = pa.array(np.flatnonzero(sizes == width))
-                vectors = column.take(rows).flatten().to_numpy().reshape(-1, width).astype(np.float64)
-                vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-                for table in range(tables):
-                    found = buckets(vectors, table).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("node").take(rows), pa.array(found[:, 0]), pa.array(found.tolist(), pa.list_(pa.int64()))],
-                        names=["node", "own", "probed"],
-                    )
+                same = np.flatnonzero(sizes == width)
+                hashes = bucket_hashes(count, width)
+                for start in range(0, len(same), SLICE):
+                    rows = pa.array(same[start : start + SLICE])
+                    vectors = column.take(rows).flatten().to_numpy().reshape(-1, width).astype(np.float64)
+                    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+                    for table in range(table_count(hashes)):
+                        found = buckets(vectors, table, hashes).view(np.int64)
+                        offsets = np.arange(0, found.size + 1, found.shape[1], dtype=np.int32)
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column("node").take(rows), pa.array(found[:, 0]), pa.ListArray.from_arrays(offsets, pa.array(found.reshape(-1)))],
+                            names=["node", "own", "probed"],
+                        )
 
     return run
 
@@ -92,7 +128,7 @@ def _close(least: float):
     return run
 
 
-def near_embeddings(vectors: DataFrame, least: float = 0.95, tables: int = TABLES) -> DataFrame:
+def near_embeddings(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """Link ``vectors`` (vec_id, embedding) whose cosine is ``least`` or more.
 
     Returns one row per input row: vec_id, n_links (other rows linked directly),
@@ -108,7 +144,7 @@ def near_embeddings(vectors: DataFrame, least: float = 0.95, tables: int = TABLE
     rows = saved(vectors.select("vec_id", "embedding", node.alias("node")), "vectors")
     nodes = rows.where("node is not null").groupBy("node").agg(F.first("embedding").alias("vector"), F.count("*").alias("n"), F.min("vec_id").alias("least"))
     nodes = saved(nodes, "vectors")
-    hashed = saved(nodes.select("node", "vector").mapInArrow(_hashed(tables), "node binary, own long, probed array<long>"), "buckets")
+    hashed = saved(nodes.select("node", "vector").mapInArrow(_hashed(nodes.count()), "node binary, own long, probed array<long>"), "buckets")
     looking = hashed.select(F.col("node").alias("x"), F.explode("probed").alias("own"))
     pairs = looking.join(hashed.select("own", F.col("node").alias("y")), "own").where("x <> y")
     pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()

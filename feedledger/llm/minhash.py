@@ -201,19 +201,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = _confirmed(starred(members, F.col("node")), sets, percent)
     for turn in range(1, HUB_TURNS):
         links = links.union(_confirmed(starred(unsettled(links), F.xxhash64("node", "band", F.lit(turn))), sets, percent))
-    rest = unsettled(links).join(sets.select("node", *_words("y")), "node")
+    rest = unsettled(links)
+    compared = sets.select("node", F.size("shingles").alias("size"), *_words("y"))
+    shared_bands = rest.groupBy("node").agg(F.collect_set("band").alias("bands"))
+    rest = saved(rest.join(compared, "node").join(shared_bands, "node"), "rest")
     outside = rest.where("component <> largest").select(
         "band",
         F.col("node").alias("a"),
         F.col("component").alias("component_a"),
+        F.col("size").alias("size_a"),
+        F.col("bands").alias("bands_a"),
         *[F.col(f"y{k}").alias(f"x{k}") for k in range(LONGS)],
     )
+    # a pair is judged in the first band that it shares only
     pairs = (
         outside.join(rest, "band")
         .where(
             (F.col("component") != F.col("component_a"))
             & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("node")))
+            & (100 * F.least("size", "size_a") >= percent * F.greatest("size", "size_a"))
             & (estimated_similarity("x", "y") >= least_estimate(percent / 100))
+            & (F.array_min(F.array_intersect("bands", "bands_a")) == F.col("band"))
         )
         .select("a", F.col("node").alias("b"))
         .distinct()

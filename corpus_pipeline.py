@@ -7,7 +7,7 @@ the mix: which documents it takes, and how often.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.llm.decontamination import contaminated
@@ -23,23 +23,27 @@ from feedledger.llm.toxicity import score_toxicity
 PASSAGE_BYTES = 250
 
 
-def _row_key() -> Column:
-    """Tells rows apart even where a doc_id is null or repeated."""
-    return F.xxhash64("doc_id", "text")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` whole, with its text and a key in place of its doc_id.
+
+    The key tells rows apart where a doc_id is null or repeated, and sorts by it.
+    """
+    text = F.concat(F.lit("text:"), F.col("text"))
+    key = F.struct("doc_id", F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("digest"))
+    return docs.select(F.struct(*docs.columns).alias("row"), "text", key.alias("doc_id"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity score does not reject."""
-    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
-    scores = score_toxicity(docs, table(spark, sf_dir, "labels"), F.lit(True), scored=rows)
-    return scores.where(F.col("score") < DECISION).select("doc_id.*")
+    scores = score_toxicity(docs, table(spark, sf_dir, "labels"), F.lit(True), whole_rows=True)
+    return scores.where(F.col("score") < DECISION).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
-    groups = near_duplicates(docs.select(_row_key().alias("doc_id"), "text"))
-    kept = groups.where("kept").select(F.col("doc_id").alias("row_key")).distinct()
-    return docs.withColumn("row_key", _row_key()).join(kept, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
+    """One document of each group that shares 80 % of its five-word shingles, the one of the smallest doc_id."""
+    keyed = _keyed(docs)
+    kept = near_duplicates(keyed).where("kept").select("doc_id").distinct()
+    return keyed.join(kept, "doc_id").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +58,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    keyed = docs.withColumn("row_key", _row_key())
-    found = contaminated(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
-    leaks = saved(found.select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
-    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = saved(contaminated(keyed, table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks")
+    return keyed.join(leaks, "doc_id", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,7 +34,11 @@ BLOCKS = frozenset(
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe noframes xmp".split())
 #: Elements that hold no article text of their own.
-FURNITURE = frozenset("nav footer menu dialog head select button search".split())
+FURNITURE = frozenset("nav footer menu dialog head search".split())
+#: Parts of forms, with their captions.
+CONTROLS = frozenset("button select label datalist output progress meter".split())
+#: Elements without content, which no end tag follows.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
 #: Words in a class, id or role that declare page furniture.
 DECLARED = re.compile(
@@ -44,8 +48,10 @@ DECLARED = re.compile(
 )
 #: Words that declare comments, adverts and sidebars, whose articles are not the page's.
 APART = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|complementary|disqus|promo\w*|related|replies|sponsor\w*)(?:$|[\s_-])|(?:^|\s)sidebar(?:$|[\s_-])", re.I
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comment(?:s|list|form|area|section|thread)?|complementary|disqus|promo\w*|related|replies|sponsor\w*)(?:$|[\s_-])|(?:^|\s)sidebar(?:$|[\s_-])", re.I
 )
+#: Words in a class or id that declare the page's own text, whose header belongs to it.
+CONTENT = re.compile(r"(?:^|[\s_-])(?:article|entry|hentry|post|story)(?:$|[\s_-])", re.I)
 #: Names such as left-sidebar, given to sidebars and to layouts that have one.
 LAYOUT = re.compile(r"[_-]sidebar(?:$|[\s_-])", re.I)
 #: Names such as has-sidebar or no-comments, which say what is inside or missing.
@@ -58,54 +64,105 @@ UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}
 WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
 #: What becomes of an element's text. In REMOVED ones a nested article or main
 #: element is kept, in GONE ones nothing is. Positive numbers stand for wrappers,
-#: which are kept if they hold most of a page.
+#: which are kept if they hold most of a page and not mainly links.
 KEPT, REMOVED, GONE = 0, -1, -2
 
 
-def _fate(tag: str, attributes: dict[str, str], outer: int, article: bool, wrapper: int) -> int:
+def _names(attributes: dict[str, str]) -> list[str]:
+    return [QUALIFIED.sub("", attributes[k]) for k in ("class", "id", "role") if k in attributes]
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    return attributes.get("hidden", "until-found").lower() != "until-found" or bool(NOT_SHOWN.search(attributes.get("style", "")))
+
+
+def _fate(tag: str, attributes: dict[str, str], outer: int, content: bool, wrapper: int) -> int:
     """What becomes of an element's text; ``outer`` is that of its parent, ``wrapper`` a new number."""
     if tag in ("html", "body"):  # a page can't be furniture as a whole
         return outer
-    hidden = attributes.get("hidden", "until-found").lower() != "until-found" or NOT_SHOWN.search(attributes.get("style", ""))
-    if outer == GONE or hidden:
+    if outer == GONE or _hidden(attributes):
         return GONE
     if tag in MAIN:
         return KEPT
-    names = [QUALIFIED.sub("", attributes[k]) for k in ("class", "id", "role") if k in attributes]
+    names = _names(attributes)
     if tag == "aside" or any(APART.search(n) for n in names):
         return GONE
-    if outer == REMOVED or tag in FURNITURE or tag == "header" and not article or any(DECLARED.search(n) for n in names):
+    if outer == REMOVED or tag in FURNITURE or tag == "header" and not content:
         return REMOVED
-    if tag == "form" or attributes.get("aria-hidden", "").lower() == "true" or any(LAYOUT.search(n) for n in names):
+    if tag == "form" or attributes.get("aria-hidden", "").lower() == "true" or any(LAYOUT.search(n) or DECLARED.search(n) for n in names):
         return wrapper
     return outer
 
 
+def _dropped_inline(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element within a block is a control, hidden, an advert or a share link."""
+    return tag in CONTROLS or bool(attributes) and (_hidden(attributes) or any(APART.search(n) or DECLARED.search(n) for n in _names(attributes)))
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(text)} if text else {}
+
+
+class _Wrappers:
+    """How much text, and how much of it in links, each wrapper of a page holds."""
+
+    def __init__(self) -> None:
+        self.outer: dict[int, int] = {}
+        self.size: Counter[int] = Counter()
+        self.linked: Counter[int] = Counter()
+        self.total = 0
+
+    def add(self, fate: int, size: int, linked: int) -> None:
+        self.total += size
+        while fate:
+            self.size[fate] += size
+            self.linked[fate] += linked
+            fate = self.outer[fate]
+
+    def keeps(self, fate: int) -> bool:
+        while fate:
+            if 2 * self.size[fate] <= self.total or 3 * self.linked[fate] > self.size[fate]:
+                return False
+            fate = self.outer[fate]
+        return True
+
+
 def text_blocks(html: str) -> list[tuple[str, str, str, bool]]:
     """Text blocks outside declared furniture: path, inline tags, text, whether in an article."""
     found: list[tuple[str, str, str, bool]] = []
-    sizes: Counter[int] = Counter()  # characters of each fate
     fates: list[int] = []
-    stack: list[tuple[str, str, int, bool]] = [("", "", KEPT, False)]  # tag, path, fate, article
+    wrappers = _Wrappers()
+    # tag, path, fate, whether in an article, whether in declared content
+    stack: list[tuple[str, str, int, bool, bool]] = [("", "", KEPT, False, False)]
     words: list[str] = []
     inline: set[str] = set()
+    link, linked = False, 0
+    muted, depth, above = "", 0, 0  # an inline element that is dropped, how often it is open, and blocks around it
 
     def close_block() -> None:
-        _, path, fate, article = stack[-1]
+        nonlocal linked
+        _, path, fate, article, _ = stack[-1]
         if words and fate >= KEPT and (text := " ".join(unescape("".join(words)).split())):
             found.append((path, " ".join(sorted(inline)), text, article))
             fates.append(fate)
-            sizes[fate] += len(text)
+            wrappers.add(fate, len(text), min(linked, len(text)))
         words.clear()
         inline.clear()
+        linked = 0
+
+    def read(text: str) -> None:
+        nonlocal linked
+        if not muted:
+            words.append(text)
+            linked += len(text) if link else 0
 
-    at, size, wrappers = 0, len(html), 0
+    at, size = 0, len(html)
     while at < size:
         token = TOKEN.search(html, at)
         if token is None:
-            words.append(html[at:])
+            read(html[at:])
             break
-        words.append(html[at : token.start()])
+        read(html[at : token.start()])
         at = token.end()
         tag = (token[2] or token[5] or "").lower()
         closing, attributes = token[1] or token[4], token[3] or token[6] or ""
@@ -117,23 +174,34 @@ def text_blocks(html: str) -> list[tuple[str, str, str, bool]]:
         elif tag in BLOCKS:
             close_block()
             if closing:
-                depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-                if depth:
-                    del stack[depth:]
+                opened = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
+                if opened:
+                    del stack[opened:]
+                if len(stack) < above:  # it was never closed
+                    muted = ""
             elif tag != "hr":
                 if stack[-1][0] == "p" or stack[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th"):
                     stack.pop()
-                _, path, fate, article = stack[-1]
-                named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-                wrappers += 1
-                fate = _fate(tag, named, fate, article, wrappers)
+                _, path, outer, article, content = stack[-1]
+                named = _attributes(attributes)
+                article = article or tag in MAIN
+                content = content or article or any(CONTENT.search(n) for n in _names(named))
+                fate = _fate(tag, named, outer, content, len(wrappers.outer) + 1)
+                if fate > KEPT and fate not in wrappers.outer:
+                    wrappers.outer[fate] = outer
                 look = f"{tag}.{'.'.join(named['class'].split())}" if named.get("class") else tag
-                stack.append((tag, f"{path}/{look}", fate, article or tag in MAIN))
-        elif tag and not closing:
-            inline.add(tag)
+                stack.append((tag, f"{path}/{look}", fate, article, content))
+        elif tag == muted:
+            depth += -1 if closing else 1
+            muted = muted if depth else ""
+        elif tag and not muted:
+            link = not closing if tag == "a" else link
+            if not closing and tag not in VOID and _dropped_inline(tag, _attributes(attributes)):
+                muted, depth, above = tag, 1, len(stack)
+            elif not closing:
+                inline.add(tag)
     close_block()
-    half = sizes.total() / 2
-    return [block for block, fate in zip(found, fates, strict=True) if fate == KEPT or sizes[fate] > half]
+    return [block for block, fate in zip(found, fates, strict=True) if wrappers.keeps(fate)]
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

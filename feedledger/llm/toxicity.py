@@ -69,8 +69,8 @@ def learned_lexicon(counts: DataFrame, bad: int, good: int) -> list[tuple[int, f
     return [(r["term"], r["odds"]) for r in strongest.collect()]
 
 
-def _described(lexicon: list[tuple[int, float]]):
-    """Arrow function: the dense features of each text."""
+def described(text: Column, lexicon: list[tuple[int, float]]) -> Column:
+    """The dense features of each text. Only the texts go to Python, and none comes back."""
     entries = sorted((np.int64(t).view(np.uint64).item(), w) for t, w in lexicon)
     terms, weights = np.array([t for t, _ in entries], np.uint64), np.array([w for _, w in entries])
 
@@ -80,59 +80,58 @@ def _described(lexicon: list[tuple[int, float]]):
         at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
         return np.where(terms[at] == hashes, weights[at], 0.0)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<double>")
+    def describe(texts: pa.Array) -> pa.Array:
         joined = [w.encode() for w in SECOND_PERSON]
         ends = np.cumsum([0, *map(len, joined)])
         second_person = np.sort(word_hashes(np.frombuffer(b"".join(joined), np.uint8), ends)[0])
-        for batch in batches:
-            parts = []
-            for _, data, offsets in text_slices(batch.column("text")):
-                found, rows = term_hashes(data, offsets, PREFIX_BYTES)
-                size = np.maximum(np.diff(rows), 1)
-                length = np.maximum(np.diff(offsets), 1)
-
-                def total(values: np.ndarray, at: np.ndarray) -> np.ndarray:
-                    sums = np.concatenate([[0], np.cumsum(values, dtype=np.float64)])
-                    return sums[at[1:]] - sums[at[:-1]]
-
-                words, *beginnings = [odds(h) for h in found]
-                start = np.max(beginnings, axis=0) if len(words) else words
-                addressed = np.isin(found[0], second_person)
-                window = np.concatenate([[0], np.cumsum(addressed)])
-                at = np.arange(len(words))
-                near = window[np.minimum(at + NEAR + 1, len(words))] > window[np.maximum(at - NEAR, 0)]
-                upper = (data >= 65) & (data <= 90)
-                letter = upper | ((data >= 97) & (data <= 122)) | (data >= 128)
-                digit = (data >= 48) & (data <= 57)
-                mark = ~letter & ~digit & (data > 32)
-                hidden = np.zeros(len(data), bool)  # a sign or digit between two letters
-                hidden[1:-1] = letter[:-2] & letter[2:] & (digit | mark)[1:-1]
-                hits, start_hits = total(words > 0, rows), total(start > 0, rows)
-                parts.append(
-                    np.stack(
-                        [
-                            hits,
-                            hits / size,
-                            total(words, rows) / size,
-                            start_hits,
-                            start_hits / size,
-                            total(start, rows) / size,
-                            total((words > 0) & near, rows) / size,
-                            total(addressed, rows) / size,
-                            total(upper, offsets) / length,
-                            total(data == 33, offsets) / length,
-                            total(mark, offsets) / length,
-                            total(hidden, offsets) / length,
-                            np.log1p(size),
-                        ],
-                        axis=1,
-                    )
+        parts = []
+        for _, data, offsets in text_slices(texts):
+            found, rows = term_hashes(data, offsets, PREFIX_BYTES)
+            size = np.maximum(np.diff(rows), 1)
+            length = np.maximum(np.diff(offsets), 1)
+
+            def total(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+                sums = np.concatenate([[0], np.cumsum(values, dtype=np.float64)])
+                return sums[at[1:]] - sums[at[:-1]]
+
+            words, *beginnings = [odds(h) for h in found]
+            start = np.max(beginnings, axis=0) if len(words) else words
+            addressed = np.isin(found[0], second_person)
+            window = np.concatenate([[0], np.cumsum(addressed)])
+            at = np.arange(len(words))
+            near = window[np.minimum(at + NEAR + 1, len(words))] > window[np.maximum(at - NEAR, 0)]
+            upper = (data >= 65) & (data <= 90)
+            letter = upper | ((data >= 97) & (data <= 122)) | (data >= 128)
+            digit = (data >= 48) & (data <= 57)
+            mark = ~letter & ~digit & (data > 32)
+            hidden = np.zeros(len(data), bool)  # a sign or digit between two letters
+            hidden[1:-1] = letter[:-2] & letter[2:] & (digit | mark)[1:-1]
+            hits, start_hits = total(words > 0, rows), total(start > 0, rows)
+            parts.append(
+                np.stack(
+                    [
+                        hits,
+                        hits / size,
+                        total(words, rows) / size,
+                        start_hits,
+                        start_hits / size,
+                        total(start, rows) / size,
+                        total((words > 0) & near, rows) / size,
+                        total(addressed, rows) / size,
+                        total(upper, offsets) / length,
+                        total(data == 33, offsets) / length,
+                        total(mark, offsets) / length,
+                        total(hidden, offsets) / length,
+                        np.log1p(size),
+                    ],
+                    axis=1,
                 )
-            values = np.concatenate(parts) if parts else np.zeros((0, 13))
-            lists = pa.ListArray.from_arrays(np.arange(0, values.size + 1, 13, dtype=np.int32), pa.array(values.reshape(-1)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), lists], names=["doc_id", "toxic", "features"])
+            )
+        values = np.concatenate(parts) if parts else np.zeros((0, 13))
+        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, 13, dtype=np.int32), pa.array(values.reshape(-1)))
 
-    return run
+    return describe(text)
 
 
 def bounded_sample(docs: DataFrame, labels: DataFrame, label: str, learnable: Column, rows: int) -> DataFrame:
@@ -152,33 +151,29 @@ def bounded_sample(docs: DataFrame, labels: DataFrame, label: str, learnable: Co
     return texts.dropDuplicates(["text"])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample_rows: int = SAMPLE_ROWS, scored: DataFrame | None = None) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample_rows: int = SAMPLE_ROWS, whole_rows: bool = False) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) for toxicity, 0 to 1.
 
-    Give ``scored`` (doc_id, text) to score other rows than those that labels
-    refer to; its doc_id is only handed on and may be a struct of columns.
-
     ``labels`` (doc_id, toxic) teach the model where ``learnable``, a condition
     on doc_id, holds; at most ``sample_rows`` of them are used. Returns doc_id
-    and score for each input row. Null and empty texts get the score of a text
+    and score for each input row; with ``whole_rows`` row, which holds all columns
+    of ``docs``, instead of doc_id. Null and empty texts get the score of a text
     without any sign of toxicity. If the labels hold only one class, every score
     is that class, and 0 without labels.
     """
-    scored = docs if scored is None else scored
-    features = "toxic long, features array<double>"
+    row = F.struct(*docs.columns).alias("row") if whole_rows else F.col("doc_id")
     half = F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")
     sample = saved(bounded_sample(docs, labels, "toxic", learnable, sample_rows).select("*", half), "toxicity-sample")
     sizes = {r["half"]: (r["bad"], r["n"] - r["bad"]) for r in sample.groupBy("half").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).collect()}
     bad, good = (sum(x[k] for x in sizes.values()) for k in (0, 1))
     if not bad or not good:
-        return scored.select("doc_id", F.lit(1.0 if bad else 0.0).alias("score"))
+        return docs.select(row, F.lit(1.0 if bad else 0.0).alias("score"))
     counts = saved(term_counts(sample), "toxicity-terms")
     known = None
     for half in sizes:  # each half is described by what the other one teaches
         lexicon = learned_lexicon(counts.where(F.col("half") != half), *sizes.get(1 - half, (0, 0)))
-        part = sample.where(F.col("half") == half).select("doc_id", "toxic", "text").mapInArrow(_described(lexicon), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {features}")
+        part = sample.where(F.col("half") == half).select("toxic", described(F.col("text"), lexicon).alias("features"))
         known = part if known is None else known.union(part)
-    describe = _described(learned_lexicon(counts, bad, good))
     known = saved(known, "toxicity-features")
     known = known.select("toxic", array_to_vector("features").alias("features")).coalesce(4).cache()
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(known)
@@ -188,7 +183,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample
 
     calibration = IsotonicRegression(labelCol="toxic", featuresCol="margin", predictionCol="score").fit(margin(known))
     known.unpersist()
-    described = scored.select("doc_id", F.lit(None).cast("long").alias("toxic"), "text").mapInArrow(
-        describe, f"doc_id {scored.schema['doc_id'].dataType.simpleString()}, {features}"
-    )
-    return calibration.transform(margin(described.select("doc_id", array_to_vector("features").alias("features")))).select("doc_id", "score")
+    features = described(F.col("text"), learned_lexicon(counts, bad, good))
+    rows = docs.select(row, array_to_vector(features).alias("features"))
+    return calibration.transform(margin(rows)).select(row if not whole_rows else "row", "score")

@@ -227,6 +227,24 @@ def test_teaser_cards_do_not_replace_a_story_outside_them(spark, sentence):
     assert articles(spark, pages) == [f"Head\n\n{story.strip()}\n\nCard 1\n\nCard 2", story.strip()]
 
 
+@pytest.mark.parametrize(
+    "page,wanted",
+    [
+        ("<p>{0} <button>Buy now</button> <select><option>One</select></p><label>Name</label>", "{0}"),
+        ("<p>{0}<span class=ad>Cheap shoes</span> <a class='share-link' href=x>Share</a> end</p>", "{0} end"),
+        ("<p>{0}</p><ol class=commentlist><li>First!</ol>", "{0}"),
+        ("<div class='social-science'><h1>Title</h1><p>{0}</p></div>", "Title\n\n{0}"),
+        ("<div class='page-widget'><h1>Title</h1><div class='text-widget'><p>{0}</p></div><div class=share>Share</div></div>", "Title\n\n{0}"),
+        ("<div class=menu>" + "<a href=x>Some link text</a> " * 40 + "</div><p>{0}</p>", "{0}"),
+        ("<header><h1>Site</h1></header><div class=post><header><h1>Title</h1></header><p>{0}</p></div>", "Title\n\n{0}"),
+        ("<p>{0} <span class=ad>never closed</p><p>More</p>", "{0}\n\nMore"),
+    ],
+)
+def test_controls_adverts_and_declared_names(page, wanted):
+    story = "A story of some length that says what happened, to whom, where and why it matters to all of us."
+    assert "\n\n".join(text for _, _, text, _ in text_blocks(f"<body>{page.format(story)}</body>")) == wanted.format(story)
+
+
 def test_archives_are_read_back_and_searched_by_url(spark):
     long = "é" * 80
     rows = [(5, "http://b.example/1?q=ü", long), (3, "http://a.example/", long), (4, None, "short"), (6, "http://a.example/", "short"), (7, "bad url\n", None)]

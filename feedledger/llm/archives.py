@@ -12,6 +12,7 @@ import gzip
 import hashlib
 import io
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ from feedledger.llm.storage import saved
 from feedledger.session import work_folder
 
 BLOCK_CAPTURES = 3_000
+#: Blocks whose captures one task reads back.
+TASK_BLOCKS = 4
 #: Equal payloads from this size on are stored once.
 SHARED_BYTES = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -123,6 +126,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
 
     Of equal payloads of SHARED_BYTES or more, the smallest page_id's is stored;
     the others are revisits of it. Rows that repeat that page_id are stored too.
+    Null html is an empty payload; a null url gives a record without a target.
     Returns the captures: url_key, page_id, archive, at, size.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
@@ -197,7 +201,8 @@ def read_captures(directory: DataFrame) -> DataFrame:
                     records = [parse_record(ranges.read(*place)) for place in places[start : start + 200]]
                     yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in records], t) for n, t in zip(names, types, strict=True)], names=names)
 
-    spread = directory.repartition("block_file", "at")
+    # the directory is far smaller than what its blocks stand for, so Spark is told how many tasks to use
+    spread = directory.repartition(max(1, math.ceil(directory.count() / TASK_BLOCKS)))
     return spread.mapInArrow(run, "page_id long, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -62,7 +62,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur twice."""
-    return remove_repeated_passages(table(spark, sf_dir, "documents")).drop("rest")
+    cut = remove_repeated_passages(table(spark, sf_dir, "documents"))
+    return cut.withColumn("rest", F.make_valid_utf8(F.col("rest").cast("string"))).withColumnRenamed("rest", "text")
 
 
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

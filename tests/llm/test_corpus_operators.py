@@ -261,6 +261,14 @@ def test_archives_are_read_back_and_searched_by_url(spark):
     assert archives.find_captures(directory, "http://c.example/") == []
 
 
+def test_many_blocks_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK_CAPTURES", 10)
+    pages = spark.createDataFrame([(k, f"http://h{k % 7}.org/{k}", f"<p>{k}</p>") for k in range(500)], "page_id long, url string, html string")
+    read = archives.read_captures(archives.index_captures(archives.write_archives(pages)))
+    tasks = read.select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["page_id"] for r in tasks) == list(range(500)) and len({r["task"] for r in tasks}) > 5
+
+
 def test_counts_after_edits_equal_counts_of_whole_texts(spark):
     rng, ranks = random.Random(6), tokens.read_ranks()
     count = tokens._counter(ranks)

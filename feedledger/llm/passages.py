@@ -142,17 +142,15 @@ def _cells(length: int):
 def _settled(parts: DataFrame) -> DataFrame:
     """Parts that are repeated (n > 1) or share their anchor or core with different ones.
 
-    ``open`` marks one part of each kind that must still be compared with others.
+    ``open`` marks one part of each kind that must still be compared with others;
+    only those keep what they are compared by.
     """
     wholes = parts.groupBy("shared", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "a")).alias("first"))
     groups = wholes.groupBy("shared").agg(F.count("*").alias("variants"))
     chosen = (F.col("variants") > 1) & (F.col("key") == F.col("first.key")) & (F.col("a") == F.col("first.a"))
-    return (
-        parts.join(wholes.join(groups, "shared"), ["shared", "whole"])
-        .where("n > 1 or variants > 1")
-        .withColumn("open", chosen)
-        .drop("first")
-    )
+    settled = parts.join(wholes.join(groups, "shared"), ["shared", "whole"]).where("n > 1 or variants > 1").withColumn("open", chosen)
+    compared = [c for c in parts.columns if c not in ("key", "a", "b", "whole")]
+    return settled.select("key", "a", "b", "n", "variants", "open", *[F.when(F.col("open"), F.col(c)).alias(c) for c in compared])
 
 
 def _sorted_shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -73,8 +73,12 @@ def main(argv: list[str] | None = None) -> None:
         folders = StreamFolders(args.state)
         topics = feeds.topics_for(spark, args.tables, args.profile)
         if args.follow:
-            for query in start_feed(spark, FeedSource(args.source), spec, topics, folders):
-                query.awaitTermination()
+            running = start_feed(spark, FeedSource(args.source), spec, topics, folders)
+            try:
+                spark.streams.awaitAnyTermination()  # none ends by itself, so a failed one ends the run
+            finally:
+                for query in running:
+                    query.stop()
         else:
             route_until_caught_up(spark, FeedSource(args.source), spec, topics, folders)
             total_until_caught_up(spark, FeedSource(args.source), spec, folders.totals)

@@ -9,7 +9,7 @@ key's rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedledger.operators.totals import running_sums
@@ -54,14 +54,36 @@ def start_offsets(commits: DataFrame, group: str) -> DataFrame:
     )
 
 
+def _may_be_new(starts: list[Row]) -> Column:
+    """A condition on plain feed columns that every record at or after its start
+    offset meets: file readers use it to skip what was read long ago.
+
+    It compares with the lowest start of each topic; partitions of no start, the
+    gaps between the others included, are read whole.
+    """
+    topic, partition = F.col("topic"), F.col("feed_partition")
+    condition = topic.isNull() | partition.isNull()
+    unknown = F.lit(True)
+    for name in sorted({r["topic"] for r in starts}):
+        of_topic = {r["feed_partition"]: r["start_offset"] for r in starts if r["topic"] == name}
+        known = sorted(of_topic)
+        gaps = [(a, b) for a, b in zip(known, known[1:]) if b > a + 1]
+        new = (F.col("feed_offset") >= min(of_topic.values())) | (partition < known[0]) | (partition > known[-1])
+        for low, high in gaps:
+            new = new | ((partition > low) & (partition < high))
+        condition = condition | ((topic == name) & new)
+        unknown = unknown & (topic != name)
+    return condition | unknown
+
+
 def records_from(feed: DataFrame, starts: DataFrame) -> DataFrame:
     """Feed rows at or after their partition's start offset (0 if none).
 
-    ``starts`` has one row per log partition.  Pass it as a written table:
-    its size is then known before the join is planned, and a small one is
-    broadcast, so the feed is filtered without a shuffle.
+    ``starts`` has one row per log partition.  Pass it as a written table: it is
+    read once for the lowest offsets, which are pushed into the scan of the feed,
+    and its size is known before the join that decides on each record.
     """
-    joined = feed.join(starts, ["topic", "feed_partition"], "left")
+    joined = feed.where(_may_be_new(starts.collect())).join(starts, ["topic", "feed_partition"], "left")
     keep = F.col("feed_offset") >= F.coalesce(F.col("start_offset"), F.lit(0))
     return joined.where(keep).select(*feed.columns)
 

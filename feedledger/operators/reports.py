@@ -6,7 +6,7 @@ the classified frame, so each costs one read of the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedledger.functions.rounding import times_rate
@@ -30,7 +30,7 @@ def repeated_ids(classified: DataFrame, spec: FeedSpec) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("seq").alias("deliveries"),
-            F.sum(f"adj_{spec.amount_field}").alias("summed_amount"),
+            totals.exact_sum(f"adj_{spec.amount_field}").alias("summed_amount"),
         )
         .where(F.col("rows") > 1)
     )
@@ -93,9 +93,9 @@ def fees_collected(classified: DataFrame, spec: FeedSpec) -> DataFrame:
         .groupBy("topic", F.col(spec.branch_field).alias("sales_type"))
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum(amount).alias("gross"),
-            F.sum(amount - net).alias("fee"),
-            F.sum(net).alias("net"),
+            totals.exact_sum(amount).alias("gross"),
+            totals.exact_sum(amount.cast("decimal(20,0)") - net).alias("fee"),
+            totals.exact_sum(net).alias("net"),
         )
     )
 
@@ -109,8 +109,8 @@ def conversion_summary(classified: DataFrame, spec: FeedSpec) -> DataFrame:
         .groupBy("topic")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum(spec.amount_field).alias("usd_amount"),
-            F.sum(f"adj_{spec.amount_field}").alias("gbp_amount"),
+            totals.exact_sum(spec.amount_field).alias("usd_amount"),
+            totals.exact_sum(f"adj_{spec.amount_field}").alias("gbp_amount"),
         )
     )
 
@@ -260,3 +260,28 @@ def latest_events(routed: DataFrame, spec: FeedSpec) -> DataFrame:
         F.max_by(F.struct(*columns), "seq").alias("_row")
     )
     return latest.select("_row.*")
+
+
+#: Spaces that don't show: the space and the zero-width space.
+UNSEEN = " \u200b"
+
+
+def folded(key: Column) -> Column:
+    """``key`` without spaces, full-width characters as plain ones, a-z as A-Z."""
+    plain = [chr(c) for c in range(0x21, 0x7F)]
+    wide = "".join(chr(ord(c) + 0xFEE0) for c in plain)
+    lower = "".join(c for c in plain if "a" <= c <= "z")
+    narrowed = F.translate(key, wide + UNSEEN, "".join(plain))
+    return F.translate(narrowed, lower, lower.upper())
+
+
+def look_alikes(kept: DataFrame) -> DataFrame:
+    """Kept totals (store, key, total) whose key others of the store fold to, too.
+
+    Joint totals are summed first, one row for each folded text, so even a text
+    with very many spellings is never gathered in one task.
+    """
+    named = kept.select("store", "key", folded(F.col("key")).alias("folded"), "total")
+    joint = named.groupBy("store", "folded").agg(F.count("*").alias("spellings"), totals.exact_sum("total").alias("joint_total"))
+    shared = joint.where("spellings > 1").drop("spellings")
+    return named.join(shared, ["store", "folded"]).select("store", "key", "folded", "total", "joint_total")

@@ -133,6 +133,28 @@ def rejects(frame: DataFrame) -> DataFrame:
     )
 
 
+def outcomes(frame: DataFrame, spec: FeedSpec, rejected: str) -> DataFrame:
+    """Routed and invalid records together, so that one pass writes both.
+
+    Routed records have their topic, key and value; invalid ones the topic
+    ``rejected``, their raw bytes and the first failed check.
+    """
+    invalid = F.col("disposition") == F.lit(INVALID)
+    kept = frame.where(invalid | (F.col("disposition") == F.lit(ACCEPTED))).select(
+        "seq",
+        "feed_partition",
+        "feed_offset",
+        F.when(~invalid, F.col("key")).alias("key"),
+        F.when(invalid, F.col("raw_key")).alias("raw_key"),
+        F.when(invalid, F.col("raw_value")).alias("raw_value"),
+        "reason",
+        F.when(invalid, F.lit(rejected)).otherwise(F.col("topic")).alias("topic"),
+        *_merged_fields(frame, spec),
+    )
+    value = F.when(F.col("topic") != rejected, encode_payload(spec.fields)).alias("value")
+    return kept.select("seq", "key", value, "feed_partition", "feed_offset", "raw_key", "raw_value", "reason", "topic")
+
+
 def stop_on_invalid(frame: DataFrame) -> DataFrame:
     """The same rows, but the first invalid record met fails the job with
     its sequence number and failed check, as a consumer without a reject

@@ -9,9 +9,10 @@ the money each account has sent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedledger.operators import reports, stages
-from feedledger.plans import feeds
+from feedledger.plans import feeds, trails
 from feedledger.sources.settings import DEFAULT_PROFILE
 from feedledger.specs import PAYMENTS
 
@@ -161,3 +162,10 @@ def heavy_senders_approx(spark: SparkSession, root: str, share: float = 0.01) ->
 def account_statements(spark: SparkSession, root: str) -> DataFrame:
     """Daily opening, sent, received and closing amounts of each account."""
     return reports.account_statements(feeds.classified(spark, root, PAYMENTS))
+
+
+def money_trail(spark: SparkSession, root: str, source: str = "AC0000000007") -> DataFrame:
+    """Every account that money sent by ``source`` can have reached."""
+    sent = F.col("fromAccount").isNotNull() & F.col("toAccount").isNotNull() & (F.col("amount") > 0)
+    paid = payments_merged(spark, root).where(sent).select("seq", F.col("fromAccount").alias("payer"), F.col("toAccount").alias("payee"))
+    return trails.money_trail(feeds.keep(spark, paid, "paid"), source)

@@ -9,21 +9,26 @@ is repeated from the same state, without delivering or adding a record twice.
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.operators import stages
-from feedledger.operators.changelog import next_commits, records_from
+from feedledger.operators.changelog import compact_changelog, next_commits, records_from, restore_totals
 from feedledger.plans import feeds
 from feedledger.session import work_folder
 from feedledger.sources.settings import DEFAULT_PROFILE
 from feedledger.sources.tables import read_feed, table_path
 from feedledger.specs import PAYMENTS, SALES
 
+STATES_SCHEMA = "recorded bigint, state string"
+
 
 @dataclass(frozen=True)
 class LedgerState:
@@ -87,6 +92,71 @@ def run_ledger(
     return LedgerState(changelog, commits, routed, kept)
 
 
+def compact(spark: SparkSession, state: LedgerState, out_dir: str) -> LedgerState:
+    """The same state with its change log compacted to the latest row of each key.
+
+    Runs and restores that take up the returned state read the compacted log; the
+    files of the longer one stay as they are.
+    """
+    folder = f"{out_dir}/changelog-compacted"
+    feeds.keep(spark, compact_changelog(_read_log(spark, state.changelog)), "changelog", folder)
+    return replace(state, changelog=(folder,))
+
+
+def record(spark: SparkSession, state: LedgerState, states_dir: str) -> None:
+    """Make ``state`` the one that ``latest_state`` finds from now on."""
+    version = spark.createDataFrame([(time.time_ns(), json.dumps(asdict(state)))], STATES_SCHEMA)
+    version.coalesce(1).write.mode("append").parquet(states_dir)
+
+
+def latest_state(spark: SparkSession, root: str, states_dir: str) -> LedgerState:
+    """The state recorded last, or the one that the tables of ``root`` describe."""
+    try:
+        found = spark.read.schema(STATES_SCHEMA).parquet(states_dir).agg(F.max_by("state", "recorded")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        found = None
+    if found is None:
+        return first_state(root)
+    saved = json.loads(found)
+    pairs = tuple((store, folder) for store, folder in saved.pop("kept"))
+    return LedgerState(**{name: tuple(folders) for name, folders in saved.items()}, kept=pairs)
+
+
+def restored(spark: SparkSession, state: LedgerState) -> DataFrame:
+    """store, key and total rebuilt from the change log of ``state``."""
+    return restore_totals(_read_log(spark, state.changelog))
+
+
+def extend_changelog(spark: SparkSession, root: str, state: LedgerState, out_dir: str, group: str = feeds.DEFAULT_GROUP) -> LedgerState:
+    """Add the new records of both feeds to the totals and the change log only."""
+    starts = feeds.group_starts(spark, _read_log(spark, state.commits), group)
+    changelog = state.changelog
+    for spec in (PAYMENTS, SALES):
+        rows = stages.merged(stages.classify(records_from(read_feed(spark, root, spec), starts), spec), spec)
+        feeds.extend_totals(spark, _read_log(spark, changelog), rows, spec, f"{out_dir}/{spec.name}")
+        changelog += (f"{out_dir}/{spec.name}/changelog",)
+    return replace(state, changelog=changelog)
+
+
+def upkeep(spark: SparkSession, root: str, group: str = feeds.DEFAULT_GROUP) -> DataFrame:
+    """Compact the change log, continue it with a run, and compact it again.
+
+    Each step records the state that it leaves and takes up the latest one.
+    Returns store, key, restored (what the run started from) and total for each
+    row of the last log.
+    """
+    base = work_folder(spark, "changelog-upkeep")
+    states = f"{base}/states"
+    record(spark, compact(spark, latest_state(spark, root, states), f"{base}/before"), states)
+    before = restored(spark, latest_state(spark, root, states)).withColumnRenamed("total", "restored")
+    record(spark, extend_changelog(spark, root, latest_state(spark, root, states), f"{base}/run", group), states)
+    record(spark, compact(spark, latest_state(spark, root, states), f"{base}/after"), states)
+    last = _read_log(spark, latest_state(spark, root, states).changelog)
+    return last.join(before, ["store", "key"], "left").select("store", "key", "restored", "total")
+
+
 def kept_totals(spark: SparkSession, state: LedgerState) -> DataFrame:
     """store, key and total as the last run left them."""
     parts = [

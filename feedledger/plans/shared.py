@@ -215,3 +215,19 @@ def ledger_restarts(
     """Totals of both stores after several runs of the whole ledger, each
     taking up where the one before it stopped."""
     return restarts.totals_after_restarts(spark, root, group, profile, runs)
+
+
+def changelog_upkeep(spark: SparkSession, root: str, group: str = feeds.DEFAULT_GROUP) -> DataFrame:
+    """Totals of both stores before and after a run between two compactions of
+    the change log."""
+    return restarts.upkeep(spark, root, group)
+
+
+def split_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Kept totals of accounts and sales types that others are spelled like."""
+
+    def kept(frame: DataFrame, spec: FeedSpec) -> DataFrame:
+        sums = key_totals(stages.merged(frame, spec), spec.total_field, spec.amount_field, "key")
+        return sums.select(F.lit(spec.store).alias("store"), "key", "total")
+
+    return reports.look_alikes(feeds.keep(spark, _both(spark, root, kept), "kept-totals"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedledger.operators import audit, stages
 from feedledger.operators.decode import decode_feed
@@ -217,18 +218,57 @@ def kept_totals(spark: SparkSession, changelog_dir: str, key: str) -> DataFrame:
     return changes.groupBy(key).agg(F.max_by("total", "batch_id").alias("total"))
 
 
-def state_totals(spark: SparkSession, checkpoint_dir: str, key: str) -> DataFrame:
-    """Totals read straight from the aggregation state of the last committed
-    batch (Spark's state-store reader)."""
+def read_state(spark: SparkSession, checkpoint_dir: str, keys: str, values: str) -> DataFrame:
+    """Aggregation state as of the last finished micro-batch of a stream.
+
+    ``keys`` and ``values`` are the schemas of the grouping columns and of the
+    aggregates' buffers; the state names its fields in its own way, so they are
+    matched by place.  A stream that has finished no micro-batch has no state.
+    """
+    wanted = {"key": StructType.fromDDL(keys), "value": StructType.fromDDL(values)}
+    finished = spark.read.format("binaryFile").option("pathGlobFilter", "[0-9]*")
+    try:
+        started = not finished.load(f"{checkpoint_dir}/commits").select("path").isEmpty()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        started = False
+    if not started:
+        return spark.createDataFrame([], f"{keys}, {values}")
     state = spark.read.format("statestore").load(checkpoint_dir)
-    # The reader names the state's key and value fields after the source
-    # columns and the aggregate, not their aliases; each holds one field.
-    key_field = state.schema["key"].dataType.fieldNames()[0]
-    value_field = state.schema["value"].dataType.fieldNames()[0]
     return state.select(
-        F.col("key").getField(key_field).alias(key),
-        F.col("value").getField(value_field).cast("bigint").alias("total"),
+        *[
+            F.col(side)[state.schema[side].dataType.names[k]].cast(field.dataType).alias(field.name)
+            for side, schema in wanted.items()
+            for k, field in enumerate(schema)
+        ]
+    )
+
+
+def state_totals(spark: SparkSession, checkpoint_dir: str, key: str) -> DataFrame:
+    """Totals that a stream has kept up to its last finished micro-batch."""
+    return read_state(spark, checkpoint_dir, f"{key} string", "total bigint")
+
+
+def start_hourly_sales(stream: DataFrame, spec: FeedSpec, checkpoint_dir: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Keep sales and their net sum per UTC hour of their stamp, route and type.
+
+    No hour is ever closed, so a late record still corrects its own.  The figures
+    live in the query's state, which ``hourly_sales`` reads while it runs.
+    """
+    frame = stages.accepted(stages.classify(stream, spec))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("record_ts") / 3600) * 3600)
+    figures = frame.groupBy(hour.alias("hour"), spec.route_field, spec.branch_field).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(F.col(f"adj_{spec.amount_field}").cast("decimal(20,0)")).alias("net")
     )
+    writer = figures.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint_dir)
+    return trigger.apply(writer).start()
+
+
+def hourly_sales(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """hour, data_store, sales_type, sales and net as of the last finished micro-batch."""
+    kept = read_state(spark, checkpoint_dir, "hour timestamp, data_store string, sales_type string", "sales bigint, net bigint")
+    return kept.select("hour", "data_store", "sales_type", "sales", F.coalesce("net", F.lit(0)).alias("net"))
 
 
 def kafka_records(deliveries: DataFrame) -> DataFrame:

@@ -18,15 +18,18 @@ from feedledger.session import work_folder
 from feedledger.sources.settings import DEFAULT_PROFILE
 from feedledger.sources.tables import read_table
 from feedledger.specs import PAYMENTS, SALES, FeedSpec
+from feedledger.streaming import history
+from feedledger.streaming.batches import BatchTables
 from feedledger.streaming.feeds import (
     FeedSource,
     Trigger,
-    kept_totals,
+    hourly_sales,
     read_feed_stream,
-    routed_records,
     stage_counts_when_done,
+    start_hourly_sales,
     start_routing,
     start_totals,
+    state_totals,
     table_source,
 )
 
@@ -115,18 +118,33 @@ def start_feed(
 def routed_stream(
     spark: SparkSession, root: str, spec: FeedSpec, profile: str = DEFAULT_PROFILE
 ) -> DataFrame:
-    """Route a feed table as a stream into new folders; return the sink."""
-    topics = topics_for(spark, root, profile)
-    folders = StreamFolders(work_folder(spark, f"{spec.name}-stream"))
-    route_until_caught_up(spark, table_source(root, spec), spec, topics, folders)
-    return routed_records(spark, folders.routed)
+    """Route a feed table as a stream into new folders; return what it delivered."""
+    return history.routed_so_far(spark, counted_stream(spark, root, spec, profile))
 
 
 def totals_stream(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
     """Keep a feed table's totals as a stream in new folders; return them."""
     folders = StreamFolders(work_folder(spark, f"{spec.name}-totals-stream"))
     total_until_caught_up(spark, table_source(root, spec), spec, folders)
-    return kept_totals(spark, folders.changelog, key_name(spec))
+    return state_totals(spark, folders.checkpoint, key_name(spec))
+
+
+def history_stream(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
+    """Append a feed table's running totals as a stream; return the history."""
+    folders = StreamFolders(work_folder(spark, f"{spec.name}-history-stream"))
+    tables = BatchTables(f"{folders.base}/tables")
+    history.start_history(read_feed_stream(spark, table_source(root, spec)), spec, tables, folders.checkpoint).awaitTermination()
+    return tables.rows(spark, "history", history.history_schema(spec))
+
+
+def counted_stream(spark: SparkSession, root: str, spec: FeedSpec, profile: str = DEFAULT_PROFILE) -> BatchTables:
+    """Route a feed table as a stream that counts its stages; return its tables."""
+    topics = topics_for(spark, root, profile)
+    folders = StreamFolders(work_folder(spark, f"{spec.name}-counted-stream"))
+    tables = BatchTables(f"{folders.base}/tables")
+    source = read_feed_stream(spark, table_source(root, spec))
+    history.start_counted_routing(source, spec, topics, tables, folders.checkpoint).awaitTermination()
+    return tables
 
 
 def live_lookup(
@@ -135,9 +153,10 @@ def live_lookup(
     """Answer lookup requests against the totals of a running stream.
 
     The totals stream runs on a processing-time trigger; once it has caught
-    up with the landed feed, the requests are answered from the latest
-    committed totals and the answers written, all while the stream is still
-    running; then the stream is stopped.  Returns the written answers.
+    up with the landed feed, the requests are answered from its aggregation
+    state as of the last finished micro-batch and the answers written, all while
+    the stream is still running; then the stream is stopped.  Returns the
+    written answers.
     """
     folders = StreamFolders(work_folder(spark, f"{spec.name}-live"))
     query = start_totals(
@@ -153,7 +172,7 @@ def live_lookup(
         requests = read_table(spark, root, "lookup_requests").where(
             F.col("store") == F.lit(spec.store)
         )
-        totals = kept_totals(spark, folders.changelog, key_name(spec))
+        totals = state_totals(spark, folders.checkpoint, key_name(spec))
         lookup_totals(requests, totals, key_name(spec)).write.parquet(answers_dir)
     finally:
         query.stop()
@@ -183,3 +202,21 @@ def sales_totals_stream(spark: SparkSession, root: str) -> DataFrame:
 def live_sales_total_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Requests for sales totals answered while the totals stream runs."""
     return live_lookup(spark, root, SALES)
+
+
+def running_balances_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's total after every payment, appended by a stream."""
+    return history_stream(spark, root, PAYMENTS)
+
+
+def stage_audit_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stage counts of both feeds, kept by the streams that route them."""
+    payments, sales = (history.stage_counts(spark, spec, counted_stream(spark, root, spec)) for spec in (PAYMENTS, SALES))
+    return payments.unionByName(sales)
+
+
+def hourly_sales_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly sales per store and type, kept by a stream."""
+    checkpoint = StreamFolders(work_folder(spark, "hourly-sales-stream")).checkpoint
+    start_hourly_sales(read_feed_stream(spark, table_source(root, SALES)), SALES, checkpoint).awaitTermination()
+    return hourly_sales(spark, checkpoint)

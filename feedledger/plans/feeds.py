@@ -401,20 +401,3 @@ def readback(
     delivered = read_routed(spark, routed_dir).where(F.col("topic") == F.lit(topic))
     decoded = decode_feed(delivered.drop("topic"), spec)
     return decoded.select("seq", "key", *spec.fields)
-
-
-def load_stores(
-    spark: SparkSession, routed: DataFrame, spec: FeedSpec, path: str, loaded: str | None = None
-) -> DataFrame:
-    """Load routed records into one table per destination topic under ``path``.
-
-    An event that the tables of an earlier load, ``loaded``, hold already is
-    replaced if its new row landed later, so loading rows again, or in
-    another order, gives the same tables.  Readers of the earlier tables are
-    not disturbed.
-    """
-    rows = routed.select("topic", "seq", *spec.fields)
-    if loaded is not None:
-        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(loaded))
-    reports.latest_events(rows, spec).write.partitionBy("topic").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from feedledger.operators.changelog import compact_changelog, next_commits, reco
 from feedledger.plans import feeds
 from feedledger.session import work_folder
 from feedledger.sources.settings import DEFAULT_PROFILE
-from feedledger.sources.tables import read_feed, table_path
+from feedledger.sources.tables import read_feed, read_if_written, table_path
 from feedledger.specs import PAYMENTS, SALES
 
 STATES_SCHEMA = "recorded bigint, state string"
@@ -111,12 +110,7 @@ def record(spark: SparkSession, state: LedgerState, states_dir: str) -> None:
 
 def latest_state(spark: SparkSession, root: str, states_dir: str) -> LedgerState:
     """The state recorded last, or the one that the tables of ``root`` describe."""
-    try:
-        found = spark.read.schema(STATES_SCHEMA).parquet(states_dir).agg(F.max_by("state", "recorded")).first()[0]
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        found = None
+    found = read_if_written(spark, states_dir, STATES_SCHEMA).agg(F.max_by("state", "recorded")).first()[0]
     if found is None:
         return first_state(root)
     saved = json.loads(found)

@@ -7,6 +7,7 @@ can read the same folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.specs import FEED_SCHEMA, FeedSpec
@@ -26,3 +27,13 @@ def read_feed(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
     """Batch read of a landed feed with the explicit feed schema, in the
     splits that its files give."""
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(root, spec.table))
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or one without rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

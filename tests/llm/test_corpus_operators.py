@@ -332,3 +332,28 @@ def test_pipeline_cuts_a_shared_passage_of_sixty_short_words(spark):
     got = {r["doc_id"]: r["text"] for r in cut.collect()}
     assert not any(shared[100:150] in text for text in got.values())
     assert got[0].startswith(own[0]) and got[1].endswith(own[1][5:]) and got[2] == own[2]
+
+
+def test_pipeline_runs_all_stages_on_rows_without_ids_and_with_clashing_names(spark, scratch):
+    rng = random.Random(21)
+    item = "which of these rivers is the longest one that flows through more than four countries"
+    texts = [words(rng, 90) for _ in range(30)]
+    rude = [f"{words(rng, 40)} you stupid idiot {words(rng, 10)} vile scum" for _ in range(20)]
+    copy, leak = words(rng, 80), f"{words(rng, 30)} {item} {words(rng, 30)}"
+    rows = [(k, t) for k, t in enumerate([*texts, *rude, copy, copy, leak, None, ""])] + [(None, words(rng, 60)), (None, words(rng, 60))]
+    # columns named like those that the operators add
+    schema = "doc_id long, text string, lang string, source string, n_chars long, row int, score string, features int, row_key string"
+    docs = spark.createDataFrame([(k, t, "en", f"s{i % 2}", len(t or ""), i, f"x{i}", i, f"k{i}") for i, (k, t) in enumerate(rows)], schema)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(k, 1, int(30 <= k < 50)) for k in range(50)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    stages, kept = dict(corpus_pipeline.STAGES), docs
+    for name in list(stages)[:-1]:
+        kept = stages[name](spark, kept, scratch)
+        assert kept.columns == docs.columns
+    got = {(r["row"], r["row_key"], r["score"]) for r in kept.collect()}
+    assert all((f"k{i}", f"x{i}") == (key, score) for i, key, score in got)
+    left = {i for i, _, _ in got}
+    assert left >= set(range(30)) | {50, 55, 56} and not left & {51, 52} and len(left & set(range(30, 50))) <= 2
+    mixed = {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert mixed and mixed <= {rows[i][0] for i in left}

@@ -14,7 +14,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     executor that may be lost, since the files are in the shared folder.
     """
     path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -203,7 +203,7 @@ def lookup_totals_as_of(
     facts = (
         rows.where(F.col(key_field).isNotNull() & amount.isNotNull())
         .groupBy(F.col(key_field).alias("_key"), F.col("record_ts").alias("_ts"))
-        .agg(F.sum(amount.cast("decimal(20,0)")).alias("_amount"), F.count(F.lit(1)).alias("_rows"))
+        .agg(F.sum(amount.cast("decimal(28,0)")).alias("_amount"), F.count(F.lit(1)).alias("_rows"))
         .select(
             "_key",
             "_ts",

@@ -161,13 +161,14 @@ def _totals_frame(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
     return totals.key_totals(rows, spec.total_field, spec.amount_field, key_name(spec))
 
 
-def _requests(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
+def store_requests(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
+    """Lookup requests for the totals of this feed."""
     return read_table(spark, root, "lookup_requests").where(F.col("store") == F.lit(spec.store))
 
 
 def lookup(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
     return totals.lookup_totals(
-        _requests(spark, root, spec), _totals_frame(spark, root, spec), key_name(spec)
+        store_requests(spark, root, spec), _totals_frame(spark, root, spec), key_name(spec)
     )
 
 
@@ -178,7 +179,7 @@ def lookup_as_of(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
     )
     rows = keep(spark, slim, f"{spec.name}-stamped-amounts")
     return totals.lookup_totals_as_of(
-        _requests(spark, root, spec), rows, spec.total_field, spec.amount_field
+        store_requests(spark, root, spec), rows, spec.total_field, spec.amount_field
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.operators import reports, stages
-from feedledger.plans import feeds, trails
+from feedledger.plans import daybook, feeds, trails
 from feedledger.sources.settings import DEFAULT_PROFILE
 from feedledger.specs import PAYMENTS
 
@@ -169,3 +169,14 @@ def money_trail(spark: SparkSession, root: str, source: str = "AC0000000007") ->
     sent = F.col("fromAccount").isNotNull() & F.col("toAccount").isNotNull() & (F.col("amount") > 0)
     paid = payments_merged(spark, root).where(sent).select("seq", F.col("fromAccount").alias("payer"), F.col("toAccount").alias("payee"))
     return trails.money_trail(feeds.keep(spark, paid, "paid"), source)
+
+
+def balance_lookup_from_daybook(spark: SparkSession, root: str) -> DataFrame:
+    """Each balance request answered as of its request time from stored daily sums."""
+    return daybook.answers(spark, root, PAYMENTS)
+
+
+def weekly_senders_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct paying accounts of the last seven days, by topic and day."""
+    seen = daybook.distinct_keys(spark, daybook.filled(spark, root, PAYMENTS))
+    return seen.withColumnRenamed("distinct_keys", "distinct_senders")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.operators import reports
-from feedledger.plans import feeds, stores
+from feedledger.plans import daybook, feeds, stores
 from feedledger.session import work_folder
 from feedledger.sources.settings import DEFAULT_PROFILE
 from feedledger.specs import SALES
@@ -141,3 +141,8 @@ def card_fees_collected(spark: SparkSession, root: str) -> DataFrame:
 def sales_store_load(spark: SparkSession, root: str) -> DataFrame:
     """Store tables after a load of all routed sales, one row per event."""
     return stores.load_stores(spark, sales_routed(spark, root), SALES, work_folder(spark, "sales-stores"))
+
+
+def sales_total_lookup_from_daybook(spark: SparkSession, root: str) -> DataFrame:
+    """Each sales-total request answered as of its request time from stored daily sums."""
+    return daybook.answers(spark, root, SALES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from feedledger.llm import archives, decontamination, suffixes, tokens
+from feedledger.llm import archives, decontamination, minhash, suffixes, tokens
 from feedledger.llm.components import connected_components
 from feedledger.llm.embeddings import near_embeddings
 from feedledger.llm.extraction import extract_articles, text_blocks
@@ -86,6 +87,36 @@ def test_near_duplicates_equal_all_pairs(spark, size, percent):
     ]
 
 
+def test_edited_copies_of_a_text_are_compared_with_their_original(spark, monkeypatch):
+    rng = random.Random(3)
+    base = words(rng, 150)
+    texts = [base]
+    for _ in range(60):  # each shares 80 % of its shingles with the original, but not with the other copies
+        changed = base.split(" ")
+        for at in rng.sample(range(5, 145), 3):
+            changed[at] = words(rng, 1)
+        texts.append(" ".join(changed))
+    compared, confirmed = [], minhash._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    got = near_duplicates(documents(spark, texts)).collect()
+    assert {r["component_id"] for r in got} == {0}
+    assert sum(compared) <= 3 * len(texts)
+
+
+def test_only_tables_that_results_read_are_left(spark, monkeypatch, scratch):
+    monkeypatch.setattr("feedledger.session.shared_folder", lambda _: scratch)
+    docs = documents(spark, made_up_texts())
+    groups, cut = near_duplicates(docs), remove_repeated_passages(docs)
+    left = sorted(name.rsplit("-", 1)[0] for name in os.listdir(f"{scratch}/feedledger") if not name.startswith("."))
+    assert left == ["cells", "grouped", "stretches"]
+    assert groups.count() == cut.count() == docs.count()
+
+
 def test_suffix_arrays_equal_sorted_suffixes():
     rng = np.random.default_rng(1)
     for count in (0, 1, 2, 7, 60, 300):
